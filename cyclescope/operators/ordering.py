@@ -79,3 +79,49 @@ def top_n_per_key(
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= n)
+
+
+def prefix_sums(
+    df: DataFrame,
+    order: Sequence[Column],
+    sums: Sequence[str],
+    keys: Sequence[str] = (),
+    position: str = "position",
+    ranges: int | None = None,
+) -> DataFrame:
+    """Running (inclusive) totals of ``sums`` in ``order`` within ``keys``, plus a 0-based position.
+
+    Cumulative column names are ``cum_<name>``. The order is split into ranges;
+    each range is summed on its own (one task per range) and then shifted by the
+    totals of the key's earlier ranges, so no task ever holds a whole key.
+    """
+    n = ranges or _default_ranges(df)
+    key_cols = [F.col(k) for k in keys]
+    ranged = df.repartitionByRange(n, *key_cols, *order).withColumn(
+        "_range", F.spark_partition_id()
+    )
+    checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
+    w = Window.partitionBy("_range", *keys).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_pos", F.row_number().over(w) - 1).withColumns(
+        {f"_cum_{s}": F.sum(s).over(running) for s in sums}
+    )
+    totals = ranged.groupBy("_range", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(s).alias(f"_t_{s}") for s in sums]
+    )
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(
+        "_range",
+        *keys,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
+    )
+    joined = local.join(offsets, ["_range", *keys])
+    return joined.select(
+        *[c for c in df.columns],
+        (F.col("_off_n") + F.col("_pos")).cast("bigint").alias(position),
+        *[(F.col(f"_off_{s}") + F.col(f"_cum_{s}")).alias(f"cum_{s}") for s in sums],
+    )

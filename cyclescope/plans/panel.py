@@ -122,7 +122,7 @@ def quarterly_rollup_tables(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Job: write the six rollup tables, keyed by (entity, quarter); return them stacked."""
-    target = target or default_target(spark, "quarterly")
+    target = target or default_target(spark, "quarterly", data_dir)
     stored = {
         s.name: replace_table(wide, f"{target}_{s.name}", key=["entity", "quarter"])
         for s, wide in zip(ROLLUP_SOURCES, rollups(spark, data_dir).values())
@@ -182,7 +182,7 @@ def quarterly_merged_panel(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Job: write the merged area panel keyed by (area_id, quarter)."""
-    target = target or default_target(spark, "quarterly_merged_economic_data")
+    target = target or default_target(spark, "quarterly_merged_economic_data", data_dir)
     return replace_table(merged_panel(spark, data_dir), target, key=["area_id", "quarter"])
 
 

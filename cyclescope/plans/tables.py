@@ -79,7 +79,7 @@ def index_close_rows(quotes: DataFrame) -> Cleaned:
 
 def index_close_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: write the keyed index close table (symbol, date) and its quarantine."""
-    target = target or default_target(spark, "index_close")
+    target = target or default_target(spark, "index_close", data_dir)
     cleaned = index_close_rows(read_table(spark, data_dir, "index_quotes"))
     write_quarantine(cleaned.rejects, f"{target}_quarantine")
     return replace_table(cleaned.rows, target, key=["symbol", "date"])
@@ -123,7 +123,7 @@ def yield_rows(curves: DataFrame, short: str = "y_1mo", long: str = "y_5yr") ->
 
 def yield_spread_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: write the keyed yield table (curve_id, date) and its quarantine."""
-    target = target or default_target(spark, "yield_spread")
+    target = target or default_target(spark, "yield_spread", data_dir)
     cleaned = yield_rows(read_table(spark, data_dir, "yield_curves"))
     write_quarantine(cleaned.rejects, f"{target}_quarantine")
     return replace_table(cleaned.rows, target, key=["curve_id", "date"])
@@ -228,7 +228,7 @@ def series_quarantine(spark: SparkSession, data_dir: str, names: list[str]) -> D
 
 def gdp_growth_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: write the keyed growth table (area_id, date) and its quarantine."""
-    target = target or default_target(spark, "gdp_growth")
+    target = target or default_target(spark, "gdp_growth", data_dir)
     write_quarantine(series_quarantine(spark, data_dir, ["gdp"]), f"{target}_quarantine")
     return replace_table(load_gdp_growth_rows(spark, data_dir), target, key=["area_id", "date"])
 
@@ -301,7 +301,7 @@ def housing_rows(grid: DataFrame) -> Cleaned:
 
 def housing_balance_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: write the keyed housing table (file_name, date) and the reported anchors."""
-    target = target or default_target(spark, "housing_balance")
+    target = target or default_target(spark, "housing_balance", data_dir)
     cleaned = housing_rows(read_table(spark, data_dir, "housing_sheets"))
     write_quarantine(cleaned.rejects, f"{target}_quarantine")
     return replace_table(cleaned.rows, target, key=["file_name", "date"])
@@ -311,7 +311,7 @@ def housing_csv_export(spark: SparkSession, data_dir: str, target: str | None =
     """Export the housing table as CSV with a leading row index; returns the exported rows."""
     from cyclescope.operators.ordering import ordered_positions
 
-    target = target or default_target(spark, "housing_balance_csv")
+    target = target or default_target(spark, "housing_balance_csv", data_dir)
     rows = housing_rows(read_table(spark, data_dir, "housing_sheets")).rows
     indexed = ordered_positions(rows, ["file_name", "date"], out="row_index")
     text = indexed.select(
@@ -335,7 +335,7 @@ def sentiment_rows(obs: DataFrame, catalog: DataFrame, since: str = SENTIMENT_SI
 
 def sentiment_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: write consumer sentiment per area and date from 1978 on; report bad dates."""
-    target = target or default_target(spark, "consumer_sentiment")
+    target = target or default_target(spark, "consumer_sentiment", data_dir)
     write_quarantine(
         series_quarantine(spark, data_dir, ["consumer_sentiment"]), f"{target}_quarantine"
     )
@@ -356,7 +356,7 @@ def oil_rows(obs: DataFrame, catalog: DataFrame, since: str = OIL_SINCE) -> Data
 
 def oil_monthly_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: write the monthly oil table and export it as CSV with ISO dates."""
-    target = target or default_target(spark, "oil_prices")
+    target = target or default_target(spark, "oil_prices", data_dir)
     rows = oil_rows(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
     )
@@ -386,7 +386,7 @@ def consumer_panel_rows(
 
 def consumer_monthly_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: build the consumer panel and export it as CSV; returns the panel."""
-    target = target or default_target(spark, "consumer_panel_csv")
+    target = target or default_target(spark, "consumer_panel_csv", data_dir)
     rows = consumer_panel_rows(
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
     )

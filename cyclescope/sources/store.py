@@ -8,6 +8,7 @@ table is replaced, and upserts rewrite the table from a checkpointed merge.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,12 @@ class KeyViolationError(ValueError):
     """Raised when rows about to be written break the table's primary key."""
 
 
-def default_target(spark: SparkSession, name: str) -> str:
-    """Where a job writes table ``name`` when the caller names no folder."""
-    return f"{warehouse_dir(spark)}/cyclescope/{name}"
+def default_target(spark: SparkSession, name: str, source: str) -> str:
+    """Where a job writes table ``name`` built from input folder ``source`` when the
+    caller names no folder. Each input folder gets its own tables, so stateful
+    jobs (upserts, incremental appends) never mix rows of different inputs."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_dir(spark)}/cyclescope/{tag}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
