@@ -258,3 +258,99 @@ def series_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("late", F.lit(0)).alias("late"),
         )
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables, as an independent statement of
+# what each query returns ---------------------------------------------------------
+
+NUMBER_SQL = "CASE WHEN regexp_matches(trim({c}), '^-?[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+OBS_DATE_SQL = (
+    "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_STRPTIME({c}, '%Y-%m-%d')::DATE "
+    "WHEN regexp_matches({c}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') THEN TRY_STRPTIME({c}, '%m/%d/%Y')::DATE END"
+)
+CURRENT_OBSERVATIONS_CTE = f"""
+obs_dated AS (
+  SELECT *, {OBS_DATE_SQL.format(c='date')} AS obs_date FROM observations
+),
+current_obs AS (
+  SELECT series_id, obs_date AS date, value AS value_text, {NUMBER_SQL.format(c='value')} AS value,
+         realtime_start, landed_at
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id, obs_date
+                                 ORDER BY realtime_start DESC, landed_at DESC, value DESC NULLS LAST) AS rn
+    FROM obs_dated WHERE obs_date IS NOT NULL
+  ) WHERE rn = 1
+),
+cur AS (
+  SELECT c.series_id, s.name, s.area_id, s.economy_id, s.frequency, c.date, c.value_text, c.value
+  FROM current_obs c JOIN series_catalog s USING (series_id)
+)"""
+
+OBSERVATIONS_INGEST_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE}
+SELECT series_id, name, area_id, date, value FROM cur"""
+
+VALUE_PARSE_REJECTS_SQL = f"""
+SELECT series_id, date, value, realtime_start, landed_at,
+  CASE WHEN ({OBS_DATE_SQL.format(c='date')}) IS NULL THEN 'bad date'
+       WHEN value = '.' THEN 'missing'
+       WHEN value IS NULL OR trim(value) = '' THEN 'empty'
+       ELSE 'not a number' END AS reason
+FROM observations
+WHERE ({OBS_DATE_SQL.format(c='date')}) IS NULL
+   OR value IS NULL OR NOT regexp_matches(trim(value), '^-?[0-9]+(\\.[0-9]+)?$')"""
+
+SERIES_QUARTERLY_MEAN_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE}
+SELECT series_id, year(date) || '-Q' || quarter(date) AS quarter, avg(value) AS mean, count(value) AS n_values
+FROM cur GROUP BY ALL"""
+
+SERIES_MONTHLY_MEAN_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE}
+SELECT series_id, last_day(date) AS date, avg(value) AS mean FROM cur GROUP BY ALL"""
+
+SERIES_QUARTERLY_MEAN_OF_MONTHS_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE},
+monthly AS (SELECT series_id, last_day(date) AS date, avg(value) AS mean FROM cur GROUP BY ALL)
+SELECT series_id, year(date) || '-Q' || quarter(date) AS quarter, avg(mean) AS mean FROM monthly GROUP BY ALL"""
+
+SERIES_MONTH_END_LAST_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE},
+bounds AS (SELECT series_id, min(date_trunc('month', date)) AS lo, max(date_trunc('month', date)) AS hi
+           FROM cur GROUP BY series_id),
+cal AS (SELECT series_id, unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS m FROM bounds),
+last_vals AS (SELECT series_id, date_trunc('month', date)::DATE AS m, arg_max(value, date) AS value
+              FROM cur WHERE value IS NOT NULL GROUP BY ALL)
+SELECT cal.series_id, last_day(cal.m) AS date, last_vals.value
+FROM cal LEFT JOIN last_vals USING (series_id, m)"""
+
+SERIES_ALIGNMENT_WIDE_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE}
+SELECT area_id, date, """ + ",\n  ".join(
+    f"CASE WHEN count(*) FILTER (WHERE name = '{n}') = 1 THEN max(value) FILTER (WHERE name = '{n}') END AS {n}"
+    for n in SERIES_NAMES
+) + "\nFROM cur GROUP BY area_id, date"
+
+LAGGED_VALUES_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE}
+SELECT series_id, date, value,
+  lag(date) OVER (PARTITION BY series_id ORDER BY date) AS prev_date,
+  lag(value) OVER (PARTITION BY series_id ORDER BY date) AS prev_value
+FROM cur"""
+
+SERIES_HEAD_TAIL_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE},
+r AS (SELECT series_id, date, value,
+        row_number() OVER (PARTITION BY series_id ORDER BY date) AS up,
+        row_number() OVER (PARTITION BY series_id ORDER BY date DESC) AS down,
+        count(*) OVER (PARTITION BY series_id) AS n FROM cur)
+SELECT series_id, 'first' AS "end", up AS position, date, value FROM r WHERE up <= 5
+UNION ALL
+SELECT series_id, 'last', least(n, 5) - down + 1, date, value FROM r WHERE down <= 5"""
+
+SERIES_COVERAGE_REPORT_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE},
+per AS (SELECT series_id, min(date) AS first_date, max(date) AS last_date, count(*) AS dates,
+          count(*) FILTER (WHERE value IS NULL) AS nulls,
+          max(year(date)*12 + month(date)) - min(year(date)*12 + month(date)) + 1
+            - count(DISTINCT year(date)*12 + month(date)) AS mg,
+          max(year(date)*4 + quarter(date)) - min(year(date)*4 + quarter(date)) + 1
+            - count(DISTINCT year(date)*4 + quarter(date)) AS qg
+        FROM current_obs GROUP BY series_id),
+late AS (SELECT series_id, count(*) FILTER (WHERE landed_at > (realtime_start + 365)::TIMESTAMP) AS late
+         FROM obs_dated WHERE obs_date IS NOT NULL GROUP BY series_id)
+SELECT s.series_id, first_date, last_date, coalesce(dates, 0) AS dates, coalesce(nulls, 0) AS nulls,
+  CASE WHEN s.frequency = 'Monthly' THEN mg WHEN s.frequency = 'Quarterly' THEN qg END AS gaps,
+  coalesce(late, 0) AS late
+FROM series_catalog s LEFT JOIN per USING (series_id) LEFT JOIN late USING (series_id)"""

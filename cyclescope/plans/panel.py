@@ -241,3 +241,95 @@ def panel_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("value").isNull()).alias("missing"),
         F.count_if(F.col("_incomplete")).alias("incomplete"),
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables -----------------------------------
+
+_ROLLUP_SQL = {
+    "index": ("index_rows", "symbol", ("close",)),
+    "gdp": ("gdp_rows", "area_id", ("gdp_pct_change_quarterly", "gdp_pct_change_annual")),
+    "yields": ("yield_rows", "curve_id", ("yield_1mo", "yield_5yr", "yield_spread")),
+    "sentiment": ("sentiment_rows", "area_id", ("consumer_sentiment",)),
+    "oil": ("oil_rows", "area_id", ("oil",)),
+    "housing": ("housing_rows", "file_name", ("sb_percentage_difference",)),
+}
+
+
+def _rollups_cte() -> str:
+    from cyclescope.plans import tables as t
+
+    parts = [t.CURRENT_OBSERVATIONS_CTE, t.GDP_PARTS_CTE, t.OIL_PARTS_CTE, t.SENTIMENT_PARTS_CTE,
+             t.INDEX_ROWS_CTE, t.YIELD_ROWS_CTE, t.HOUSING_ROWS_CTE]
+    for name, (table, entity, measures) in _ROLLUP_SQL.items():
+        cols = ", ".join(f"avg({m})::FLOAT AS {m}" for m in measures)
+        parts.append(f"""
+r_{name} AS (
+  SELECT {entity} AS entity, year(date) || '-Q' || quarter(date) AS quarter, {cols}
+  FROM {table} WHERE date > DATE '2001-01-01' GROUP BY ALL
+)""")
+    return ",".join(parts)
+
+
+ROLLUPS_CTE = _rollups_cte()
+
+QUARTERLY_ROLLUP_TABLES_SQL = f"WITH {ROLLUPS_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS source, entity, quarter, '{m}' AS measure, {m} AS value FROM r_{name}"
+    for name, (_, _, measures) in _ROLLUP_SQL.items()
+    for m in measures
+)
+
+MERGED_PANEL_CTE = f"""{ROLLUPS_CTE},
+merged AS (
+  SELECT substr(i.entity, 2) AS area_id, i.quarter,
+    round_even(i.close::DOUBLE * 100, 0) / 100 AS avg_sp500_close,
+    round_even(g.gdp_pct_change_quarterly::DOUBLE * 100, 0) / 100 AS gdp_pct_change_quarterly,
+    round_even(y.yield_1mo::DOUBLE * 100, 0) / 100 AS avg_yield_1mo,
+    round_even(y.yield_5yr::DOUBLE * 100, 0) / 100 AS avg_yield_5yr,
+    round_even(y.yield_spread::DOUBLE * 100, 0) / 100 AS avg_yield_spread,
+    round_even(s.consumer_sentiment::DOUBLE * 100, 0) / 100 AS avg_consumer_sentiment,
+    round_even(o.oil::DOUBLE * 100, 0) / 100 AS avg_oil
+  FROM r_index i
+  LEFT JOIN r_gdp g ON g.entity = substr(i.entity, 2) AND g.quarter = i.quarter
+  LEFT JOIN r_yields y ON y.entity = 'GOV' || substr(i.entity, 2) AND y.quarter = i.quarter
+  LEFT JOIN r_sentiment s ON s.entity = substr(i.entity, 2) AND s.quarter = i.quarter
+  LEFT JOIN r_oil o ON o.entity = substr(i.entity, 2) AND o.quarter = i.quarter
+  WHERE i.entity LIKE '^%' AND i.quarter >= '2001-Q3' AND substr(i.quarter, 1, 4) <> '2025'
+)"""
+
+QUARTERLY_MERGED_PANEL_SQL = f"WITH {MERGED_PANEL_CTE}\nSELECT * FROM merged"
+
+LABELLED_PANEL_CTE = f"""{MERGED_PANEL_CTE},
+labelled AS (
+  SELECT *, coalesce(gdp_pct_change_quarterly < 0
+    AND lag(gdp_pct_change_quarterly) OVER (PARTITION BY area_id ORDER BY quarter) < 0, false)::INT AS recession
+  FROM merged
+),
+area_econ AS (SELECT DISTINCT area_id, economy_id FROM series_catalog),
+flag_q AS (
+  SELECT economy_id, year(d) || '-Q' || quarter(d) AS quarter FROM (
+    SELECT economy_id, CASE WHEN regexp_matches(observation_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+      THEN TRY_STRPTIME(observation_date, '%Y-%m-%d')::DATE END AS d FROM recession_flags)
+  WHERE d IS NOT NULL
+),
+labelled_panel AS (
+  SELECT l.area_id, l.quarter, avg_sp500_close, gdp_pct_change_quarterly, avg_yield_1mo, avg_yield_5yr,
+         avg_yield_spread, avg_consumer_sentiment, avg_oil, recession
+  FROM labelled l LEFT JOIN area_econ a USING (area_id)
+  LEFT JOIN flag_q f ON f.economy_id = a.economy_id AND f.quarter = l.quarter
+  WHERE avg_sp500_close IS NOT NULL AND gdp_pct_change_quarterly IS NOT NULL AND avg_yield_1mo IS NOT NULL
+    AND avg_yield_5yr IS NOT NULL AND avg_yield_spread IS NOT NULL AND avg_consumer_sentiment IS NOT NULL
+    AND avg_oil IS NOT NULL AND l.quarter >= '2001-Q3'
+)"""
+
+LABELLED_PANEL_SQL = f"WITH {LABELLED_PANEL_CTE}\nSELECT * FROM labelled_panel"
+
+PANEL_MISSING_MEASURES_SQL = f"""WITH {MERGED_PANEL_CTE},
+flagged AS (
+  SELECT *, (""" + " OR ".join(f"{m} IS NULL" for m in PANEL_MEASURES) + """) AS incomplete FROM merged
+),
+long AS (
+  SELECT * FROM flagged UNPIVOT INCLUDE NULLS (value FOR measure IN (""" + ", ".join(PANEL_MEASURES) + """))
+)
+SELECT area_id, measure, count(*) AS quarters, count(*) FILTER (WHERE value IS NULL) AS missing,
+       count(*) FILTER (WHERE incomplete) AS incomplete
+FROM long GROUP BY ALL"""

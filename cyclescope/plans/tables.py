@@ -26,6 +26,8 @@ from cyclescope.operators.cleaning import first_per_key
 from cyclescope.operators.timeseries import monthly_mean
 from cyclescope.plans.observations import (
     CONSUMER_SERIES,
+    CURRENT_OBSERVATIONS_CTE,
+    NUMBER_SQL,
     current_observations,
     observation_quarantine,
 )
@@ -320,7 +322,11 @@ def housing_csv_export(spark: SparkSession, data_dir: str, target: str | None =
         F.date_format("date", "yyyy-MM-dd").alias("date"),
         F.col("sb_percentage_difference").cast("string").alias("sb_percentage_difference"),
     )
-    return csv_export(text, target, order=["row_index"])
+    exported = csv_export(text, target, order=["row_index"])
+    # An empty field in the file reads back as null; the export's text is empty.
+    return exported.withColumn(
+        "sb_percentage_difference", F.coalesce("sb_percentage_difference", F.lit(""))
+    )
 
 
 # --- sentiment and oil ------------------------------------------------------------
@@ -391,3 +397,130 @@ def consumer_monthly_panel(spark: SparkSession, data_dir: str, target: str | Non
         read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
     )
     return csv_export(rows, target, order=["area_id", "date"])
+
+
+# --- reference SQL (DuckDB) over the raw tables -----------------------------------
+
+UTC_DATE_SQL = (
+    "CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{2}}:[0-9]{{2}}$') "
+    "THEN (TRY_STRPTIME(substr({c}, 1, 19), '%Y-%m-%d %H:%M:%S') "
+    "- (CASE WHEN substr({c}, 20, 1) = '-' THEN -1 ELSE 1 END) "
+    "* (substr({c}, 21, 2)::INT * 60 + substr({c}, 24, 2)::INT) * INTERVAL 1 MINUTE)::DATE END"
+)
+
+INDEX_ROWS_CTE = f"""
+index_rows AS (
+  SELECT symbol, d AS date, round(close, 6)::DECIMAL(14,6) AS close FROM (
+    SELECT symbol, {UTC_DATE_SQL.format(c='date')} AS d, close,
+           row_number() OVER (PARTITION BY symbol, {UTC_DATE_SQL.format(c='date')} ORDER BY file_name, line_no) AS rn
+    FROM index_quotes WHERE close IS NOT NULL
+  ) WHERE rn = 1 AND d IS NOT NULL
+)"""
+INDEX_CLOSE_TABLE_SQL = f"WITH {INDEX_ROWS_CTE}\nSELECT * FROM index_rows"
+
+YIELD_ROWS_CTE = f"""
+y AS (
+  SELECT curve_id, file_name, line_no, {NUMBER_SQL.format(c='y_1mo')} AS s, {NUMBER_SQL.format(c='y_5yr')} AS l,
+    CASE WHEN regexp_matches(date, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') THEN TRY_STRPTIME(date, '%m/%d/%Y')::DATE END AS d
+  FROM yield_curves
+),
+yield_rows AS (
+  SELECT curve_id, d AS date, round(s, 6)::DECIMAL(10,6) AS yield_1mo, round(l, 6)::DECIMAL(10,6) AS yield_5yr,
+         round(l - s, 6)::DECIMAL(10,6) AS yield_spread
+  FROM (SELECT *, row_number() OVER (PARTITION BY curve_id, d ORDER BY file_name, line_no) AS rn
+        FROM y WHERE s IS NOT NULL AND l IS NOT NULL AND d IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+YIELD_SPREAD_TABLE_SQL = f"WITH {YIELD_ROWS_CTE}\nSELECT * FROM yield_rows"
+
+GDP_PARTS_CTE = f"""
+outlook_long AS (
+  SELECT country, make_date(substr(year_col, 2, 4)::INT, 1, 1) AS date, {NUMBER_SQL.format(c='text')} AS num
+  FROM (SELECT DISTINCT * FROM outlook_wide WHERE indicator = 'Real output, constant prices, percent change')
+  UNPIVOT INCLUDE NULLS (text FOR year_col IN (COLUMNS('^y(198[0-9]|199[0-9]|200[0-9]|201[0-9]|202[0-5])$')))
+),
+annual AS (
+  SELECT e.economy_id, o.date,
+    CASE WHEN count(o.num) = count(*) AND min(o.num) = max(o.num) THEN min(o.num) END AS annual
+  FROM outlook_long o JOIN economies e ON e.economy_name = o.country
+  GROUP BY ALL
+),
+gdp_rows AS (
+  SELECT c.area_id, c.date, round(c.value, 6)::DECIMAL(10,6) AS gdp_pct_change_quarterly,
+         round(a.annual, 6)::DECIMAL(10,6) AS gdp_pct_change_annual
+  FROM cur c LEFT JOIN annual a ON a.economy_id = c.economy_id AND a.date = c.date
+  WHERE c.name = 'gdp'
+)"""
+GDP_ROWS_CTE = f"{CURRENT_OBSERVATIONS_CTE},{GDP_PARTS_CTE}"
+
+GDP_GROWTH_TABLE_SQL = f"WITH {GDP_ROWS_CTE}\nSELECT * FROM gdp_rows"
+
+GDP_GROWTH_ZERO_FILL_SQL = f"""WITH {GDP_ROWS_CTE}
+SELECT area_id, date, coalesce(gdp_pct_change_quarterly, 0)::DECIMAL(10,6) AS gdp_pct_change_quarterly,
+       coalesce(gdp_pct_change_annual, 0)::DECIMAL(10,6) AS gdp_pct_change_annual FROM gdp_rows"""
+
+HOUSING_ROWS_CTE = f"""
+sheet AS (SELECT * FROM housing_sheets WHERE sheet = 'Sheet 1'),
+anchors AS (
+  SELECT file_name, row_idx, cells[1] AS t,
+    CASE WHEN regexp_matches(cells[1], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00:00)?$')
+         THEN TRY_STRPTIME(substr(cells[1], 1, 10), '%Y-%m-%d')::DATE END AS d
+  FROM sheet WHERE cells[1] IS NOT NULL AND cells[2] = 'Buyers'
+),
+paired AS (
+  SELECT a.file_name, a.row_idx, a.d,
+    {NUMBER_SQL.format(c='list_filter(v.cells[3:], lambda x: x IS NOT NULL)[1]')} AS value
+  FROM anchors a LEFT JOIN sheet v ON v.file_name = a.file_name AND v.row_idx = a.row_idx + 4
+),
+housing_rows AS (
+  SELECT file_name, d AS date, round(value, 6)::DECIMAL(10,6) AS sb_percentage_difference
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_name, d ORDER BY row_idx) AS rn
+        FROM paired WHERE d IS NOT NULL) WHERE rn = 1
+)"""
+
+HOUSING_BALANCE_TABLE_SQL = f"WITH {HOUSING_ROWS_CTE}\nSELECT * FROM housing_rows"
+
+HOUSING_CSV_EXPORT_SQL = f"""WITH {HOUSING_ROWS_CTE}
+SELECT (row_number() OVER (ORDER BY file_name, date) - 1)::BIGINT AS row_index, file_name,
+       strftime(date, '%Y-%m-%d') AS date, coalesce(sb_percentage_difference::VARCHAR, '') AS sb_percentage_difference
+FROM housing_rows"""
+
+SENTIMENT_TABLE_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE}
+SELECT area_id, date, round(value, 6)::DECIMAL(10,6) AS consumer_sentiment
+FROM cur WHERE name = 'consumer_sentiment' AND date >= DATE '1978-01-01'"""
+
+OIL_PARTS_CTE = """
+oil_rows AS (
+  SELECT area_id, date, round(oil, 6)::DECIMAL(10,6) AS oil FROM (
+    SELECT area_id, last_day(date) AS date, avg(value) AS oil FROM cur WHERE name = 'oil' GROUP BY ALL
+  ) WHERE date >= DATE '1986-01-01'
+)"""
+OIL_ROWS_CTE = f"{CURRENT_OBSERVATIONS_CTE},{OIL_PARTS_CTE}"
+SENTIMENT_PARTS_CTE = """
+sentiment_rows AS (
+  SELECT area_id, date, round(value, 6)::DECIMAL(10,6) AS consumer_sentiment
+  FROM cur WHERE name = 'consumer_sentiment' AND date >= DATE '1978-01-01'
+)"""
+
+OIL_MONTHLY_TABLE_SQL = f"WITH {OIL_ROWS_CTE}\nSELECT * FROM oil_rows"
+
+CONSUMER_MONTHLY_PANEL_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE},
+m AS (
+  SELECT area_id, last_day(date) AS date, """ + ",\n    ".join(
+    f"arg_max(value, date) FILTER (WHERE name = '{n}' AND value IS NOT NULL) AS {n}"
+    for n in CONSUMER_SERIES
+) + """
+  FROM cur GROUP BY ALL
+)
+SELECT * FROM m WHERE """ + " AND ".join(f"{n} IS NOT NULL" for n in CONSUMER_SERIES) + """
+  AND date >= DATE '1978-01-01'"""
+
+ANNUAL_OUTLOOK_LONG_SQL = f"""
+WITH long AS (
+  SELECT country, indicator, make_date(substr(year_col, 2, 4)::INT, 1, 1) AS date, {NUMBER_SQL.format(c='text')} AS num
+  FROM (SELECT DISTINCT * FROM outlook_wide)
+  UNPIVOT INCLUDE NULLS (text FOR year_col IN (COLUMNS('^y(198[0-9]|199[0-9]|200[0-9]|201[0-9]|202[0-5])$')))
+)
+SELECT country, indicator, date, CASE WHEN count(*) = 1 THEN max(num) END AS value
+FROM long GROUP BY ALL"""
