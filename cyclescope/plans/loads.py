@@ -24,11 +24,13 @@ from pyspark.sql.types import (
 
 from cyclescope.functions import NUMBER_PATTERN, null_if_blank, parse_date, to_number
 from cyclescope.operators.ordering import ordered_positions
-from cyclescope.plans.tables import index_close_rows
+from cyclescope.plans.observations import CURRENT_OBSERVATIONS_CTE
+from cyclescope.plans.tables import INDEX_ROWS_CTE, index_close_rows
 from cyclescope.sources.store import (
     append_rows,
     default_target,
     ensure_table,
+    insert_new_keys,
     stage,
     upsert_latest,
     write_quarantine,
@@ -183,9 +185,7 @@ LEDGER_SCHEMA = StructType([StructField("file_name", StringType())])
 
 def append_new_keys(spark: SparkSession, target: str, rows: DataFrame) -> None:
     """Insert rows whose (symbol, date) is not stored yet; stored keys are never replaced."""
-    stored = spark.read.schema(CLOSE_SCHEMA).parquet(target).select("symbol", "date")
-    fresh = stage(rows.join(stored, ["symbol", "date"], "left_anti"))
-    append_rows(fresh.select("symbol", "date", "close"), target)
+    insert_new_keys(spark, target, rows, ["symbol", "date"], CLOSE_SCHEMA)
 
 
 def quotes_incremental_append(
@@ -224,3 +224,28 @@ def quotes_incremental_append(
             break
     return spark.read.schema(CLOSE_SCHEMA).parquet(target)
 
+
+
+# --- reference SQL (DuckDB) over the raw tables -----------------------------------
+
+ROSTER_BULK_LOAD_SQL = """
+WITH t AS (
+  SELECT line_no, nullif(last_name, '') AS last_name, nullif(first_name, '') AS first_name,
+         nullif(ssn, '') AS ssn, nullif(gpa, '') AS gpa FROM roster
+),
+v AS (
+  SELECT *, round(TRY_CAST(trim(gpa) AS DECIMAL(38,10)), 2) AS g FROM t
+),
+ok AS (
+  SELECT * FROM v
+  WHERE coalesce(length(last_name), 0) <= 50 AND coalesce(length(first_name), 0) <= 50
+    AND coalesce(length(ssn), 0) <= 11
+    AND (gpa IS NULL OR (regexp_matches(trim(gpa), '^-?[0-9]+(\\.[0-9]+)?$') AND abs(g) <= 9.99))
+)
+SELECT row_number() OVER (ORDER BY line_no)::BIGINT AS id, last_name, first_name, ssn, g::DECIMAL(3,2) AS gpa
+FROM ok"""
+
+OBSERVATION_LATEST_VINTAGE_MERGE_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE}
+SELECT series_id, date, value_text, value, realtime_start, landed_at FROM current_obs"""
+
+QUOTES_INCREMENTAL_APPEND_SQL = f"WITH {INDEX_ROWS_CTE}\nSELECT * FROM index_rows"

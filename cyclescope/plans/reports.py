@@ -8,8 +8,20 @@ from pyspark.sql import functions as F
 from cyclescope.functions import parse_date, to_number, utc_date
 from cyclescope.operators.ordering import ordered_positions, top_n_per_key
 from cyclescope.operators.quality import key_violations, table_profile as profile_of
-from cyclescope.plans.observations import CONSUMER_SERIES, current_observations
-from cyclescope.plans.tables import index_close_rows, yield_rows
+from cyclescope.plans.observations import (
+    CONSUMER_SERIES,
+    CURRENT_OBSERVATIONS_CTE,
+    NUMBER_SQL,
+    OBS_DATE_SQL,
+    current_observations,
+)
+from cyclescope.plans.tables import (
+    INDEX_ROWS_CTE,
+    UTC_DATE_SQL,
+    YIELD_ROWS_CTE,
+    index_close_rows,
+    yield_rows,
+)
 from cyclescope.sources.tables import INPUT_TABLES, read_table
 
 
@@ -98,3 +110,47 @@ def quote_row_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_positions(
         quotes.select("file_name", "line_no"), ["file_name", "line_no"]
     ).select("file_name", "line_no", "position")
+
+
+# --- reference SQL (DuckDB) over the raw tables -----------------------------------
+
+KEY_VIOLATION_REPORT_SQL = f"""
+WITH keys AS (
+  SELECT 'index' AS source, symbol AS entity, {UTC_DATE_SQL.format(c='date')} AS key_date
+  FROM index_quotes WHERE close IS NOT NULL
+  UNION ALL
+  SELECT 'yields', curve_id, CASE WHEN regexp_matches(date, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$')
+                                  THEN TRY_STRPTIME(date, '%m/%d/%Y')::DATE END
+  FROM yield_curves
+  WHERE {NUMBER_SQL.format(c='y_1mo')} IS NOT NULL AND {NUMBER_SQL.format(c='y_5yr')} IS NOT NULL
+    AND date IS NOT NULL AND date <> ''
+  UNION ALL
+  SELECT 'observations', series_id, {OBS_DATE_SQL.format(c='date')} FROM observations
+)
+SELECT source, entity, key_date, count(*) AS rows,
+  CASE WHEN entity IS NULL OR key_date IS NULL THEN 'null key' ELSE 'repeated key' END AS problem
+FROM keys GROUP BY ALL
+HAVING entity IS NULL OR key_date IS NULL OR count(*) > 1"""
+
+MISSING_VALUE_COUNTS_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE},
+c AS (SELECT *, year(date) * 12 + month(date) AS m FROM cur WHERE name IN (""" + ", ".join(
+    f"'{n}'" for n in CONSUMER_SERIES) + """)),
+span AS (SELECT area_id, max(m) - min(m) + 1 AS months FROM c GROUP BY area_id),
+names AS (SELECT area_id, months, unnest([""" + ", ".join(f"'{n}'" for n in CONSUMER_SERIES) + """]) AS name FROM span),
+present AS (SELECT area_id, name, count(DISTINCT m) AS p FROM c WHERE value IS NOT NULL GROUP BY ALL)
+SELECT area_id, name, months, months - coalesce(p, 0) AS missing
+FROM names LEFT JOIN present USING (area_id, name)"""
+
+LATEST_INDEX_CLOSES_SQL = f"""WITH {INDEX_ROWS_CTE}
+SELECT symbol, rank::INT AS rank, date, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC) AS rank FROM index_rows
+) WHERE rank <= 5"""
+
+LATEST_YIELDS_SQL = f"""WITH {YIELD_ROWS_CTE}
+SELECT curve_id, rank::INT AS rank, date, yield_1mo, yield_5yr, yield_spread FROM (
+  SELECT *, row_number() OVER (PARTITION BY curve_id ORDER BY date DESC) AS rank FROM yield_rows
+) WHERE rank <= 5"""
+
+QUOTE_ROW_POSITIONS_SQL = """
+SELECT file_name, line_no, (row_number() OVER (ORDER BY file_name, line_no) - 1)::BIGINT AS position
+FROM index_quotes WHERE close IS NOT NULL"""

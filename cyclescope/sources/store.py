@@ -117,3 +117,38 @@ def upsert_latest(
     staged = stage(merged)
     staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def replace_keys(
+    spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Upsert where incoming rows simply replace stored rows of the same key."""
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).select(*rows.columns)
+        kept = stored.join(rows.select(*key).distinct(), list(key), "left_anti")
+        merged = kept.unionByName(rows)
+    else:
+        merged = rows
+    staged = stage(merged)
+    staged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def insert_new_keys(
+    spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str], schema: StructType
+) -> None:
+    """Append rows whose key is not stored yet; stored rows are never replaced.
+
+    Rerunning with the same rows adds nothing, so a retried batch is harmless.
+    """
+    ensure_table(spark, path, schema)
+    stored = spark.read.schema(schema).parquet(path).select(*key)
+    fresh = stage(rows.join(stored, list(key), "left_anti"))
+    append_rows(fresh.select(*[f.name for f in schema.fields]), path)
