@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ from cyclescope.operators.models import (
     probability,
 )
 from cyclescope.operators.ordering import ordered_positions
-from cyclescope.plans.panel import labelled_panel
+from cyclescope.plans.panel import LABELLED_PANEL_CTE, labelled_panel
 from cyclescope.sources.store import stage
 
 LABEL = "recession"
@@ -70,7 +71,7 @@ def class_quotas(counts: dict[int, int], test_size: float = TEST_SIZE) -> dict[i
     n = sum(counts.values())
     if n == 0:
         return {}
-    n_test = math.ceil(test_size * n - 1e-9)
+    n_test = math.ceil(Fraction(str(test_size)) * n)
     n_train = n - n_test
     train = {c: (m * n_train) // n for c, m in counts.items()}
     frac = {c: (m * n_train) % n for c, m in counts.items()}
@@ -348,3 +349,25 @@ def lagged_spread_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "lag int, n bigint, estimate double, std_error double, p_value double, aic double, "
         "converged boolean",
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables -----------------------------------
+
+STRATIFIED_SPLIT_SQL = f"""WITH {LABELLED_PANEL_CTE},
+counts AS (SELECT recession, count(*) AS m FROM labelled_panel GROUP BY recession),
+tot AS (SELECT sum(m) AS n, sum(m) - ceil(sum(m) * 3 / 10) AS n_train FROM counts),
+base AS (
+  SELECT c.recession, c.m, (c.m * t.n_train) // t.n AS tr, (c.m * t.n_train) % t.n AS frac, t.n_train
+  FROM counts c CROSS JOIN tot t
+),
+extra AS (
+  SELECT *, row_number() OVER (ORDER BY frac DESC, recession) AS pr, n_train - sum(tr) OVER () AS leftover
+  FROM base
+),
+quota AS (SELECT recession, m - (tr + CASE WHEN pr <= leftover THEN 1 ELSE 0 END) AS n_test FROM extra),
+ranked AS (
+  SELECT p.*, row_number() OVER (PARTITION BY recession ORDER BY md5('42|' || area_id || '|' || quarter)) - 1 AS rk
+  FROM labelled_panel p
+)
+SELECT area_id, quarter, r.recession, CASE WHEN rk < q.n_test THEN 'test' ELSE 'train' END AS split
+FROM ranked r JOIN quota q USING (recession)"""
