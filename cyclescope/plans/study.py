@@ -355,7 +355,7 @@ def lagged_spread_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STRATIFIED_SPLIT_SQL = f"""WITH {LABELLED_PANEL_CTE},
 counts AS (SELECT recession, count(*) AS m FROM labelled_panel GROUP BY recession),
-tot AS (SELECT sum(m) AS n, sum(m) - ceil(sum(m) * 3 / 10) AS n_train FROM counts),
+tot AS (SELECT sum(m)::BIGINT AS n, (sum(m) - ceil(sum(m) * 3 / 10))::BIGINT AS n_train FROM counts),
 base AS (
   SELECT c.recession, c.m, (c.m * t.n_train) // t.n AS tr, (c.m * t.n_train) % t.n AS frac, t.n_train
   FROM counts c CROSS JOIN tot t
