@@ -13,6 +13,7 @@ from cyclescope.functions.scalars import (
     label_year,
     month_end,
     null_if_blank,
+    out_of_range,
     parse_date,
     quarter_label,
     quarter_start,
@@ -36,6 +37,7 @@ __all__ = [
     "label_year",
     "month_end",
     "null_if_blank",
+    "out_of_range",
     "parse_date",
     "quarter_label",
     "quarter_start",

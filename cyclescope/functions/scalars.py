@@ -132,8 +132,17 @@ def round_half_even(c: Column | str, digits: int = 2) -> Column:
 
 
 def as_decimal(c: Column | str, precision: int, scale: int) -> Column:
-    """Store a measure as DECIMAL(precision, scale), rounding half up at the last place."""
-    return _col(c).cast(f"decimal({precision},{scale})")
+    """Store a measure as DECIMAL(precision, scale), rounding half up at the last place.
+
+    A value too large for the type becomes null instead of failing the job;
+    ``out_of_range`` finds such values so a job can report them.
+    """
+    return _col(c).try_cast(f"decimal({precision},{scale})")
+
+
+def out_of_range(c: Column | str, precision: int, scale: int) -> Column:
+    """True when a non-null value does not fit DECIMAL(precision, scale)."""
+    return _col(c).isNotNull() & as_decimal(c, precision, scale).isNull()
 
 
 def as_float32(c: Column | str) -> Column:

@@ -176,26 +176,28 @@ def _softplus(eta: Column) -> Column:
     return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
 
 
-def _pass_aggregates(spec: LogitSpec, b: np.ndarray, label: str, tag: str) -> list[Column]:
-    """Sums for one model at coefficients ``b``: n, positives, gradient, information, loglik."""
-    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in spec.features]
-    y = F.col(label).cast("double")
+def _pass_columns(spec: LogitSpec, b: np.ndarray, label: str, tag: str) -> dict[str, Column]:
+    """Per-row terms of one model at coefficients ``b``: use flag, eta, p and weight."""
     eta = _linear(b, spec.features)
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
     use = F.lit(True) if spec.where is None else spec.where
     for f in spec.features:
         use = use & F.col(f).isNotNull()
     use = use & F.col(label).isNotNull()
+    return {f"{tag}_use": use, f"{tag}_eta": eta}
+
+
+def _pass_aggregates(spec: LogitSpec, label: str, tag: str) -> list[Column]:
+    """Sums for one model over projected columns: n, positives, loglik, gradient, information."""
+    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in spec.features]
+    y = F.col(label).cast("double")
+    use, eta = F.col(f"{tag}_use"), F.col(f"{tag}_eta")
+    p = F.col(f"{tag}_p")
+    w = p * (F.lit(1.0) - p)
 
     def s(expr: Column, name: str) -> Column:
         return F.sum(F.when(use, expr)).alias(f"{tag}_{name}")
 
-    aggs = [
-        F.count_if(use).alias(f"{tag}_n"),
-        s(y, "pos"),
-        s(y * eta - _softplus(eta), "ll"),
-    ]
-    w = p * (F.lit(1.0) - p)
+    aggs = [F.count_if(use).alias(f"{tag}_n"), s(y, "pos"), s(y * eta - _softplus(eta), "ll")]
     k = len(xs)
     for i in range(k):
         aggs.append(s(xs[i] * (y - p), f"g{i}"))
@@ -228,10 +230,17 @@ def fit_logits(
         active = [s for s in specs if not states[s.name].done]
         if not active:
             break
-        aggs = []
+        # Linear predictors and probabilities are projected once per row, so the
+        # aggregate only sums products of columns.
+        cols: dict[str, Column] = {}
         for s in active:
-            aggs += _pass_aggregates(s, states[s.name].candidate, label, tags[s.name])
-        row = df.agg(*aggs).collect()[0].asDict()
+            cols.update(_pass_columns(s, states[s.name].candidate, label, tags[s.name]))
+        projected = df.withColumns(cols).withColumns({
+            f"{tags[s.name]}_p": F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col(f"{tags[s.name]}_eta")))
+            for s in active
+        })
+        aggs = [a for s in active for a in _pass_aggregates(s, label, tags[s.name])]
+        row = projected.agg(*aggs).collect()[0].asDict()
         for s in active:
             tag, st, k = tags[s.name], states[s.name], len(s.terms)
             n = int(row[f"{tag}_n"] or 0)

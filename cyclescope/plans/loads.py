@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -29,8 +30,10 @@ from cyclescope.plans.tables import INDEX_ROWS_CTE, index_close_rows
 from cyclescope.sources.store import (
     append_rows,
     default_target,
+    PARTITION,
     ensure_table,
     insert_new_keys,
+    path_exists,
     stage,
     upsert_latest,
     write_quarantine,
@@ -113,6 +116,8 @@ VINTAGE_SCHEMA = StructType([
     StructField("realtime_start", DateType()),
     StructField("landed_at", TimestampNTZType()),
 ])
+VINTAGE_COLUMNS = VINTAGE_SCHEMA.fieldNames()
+STORED_VINTAGE_SCHEMA = StructType([*VINTAGE_SCHEMA.fields, StructField(PARTITION, IntegerType())])
 
 
 def vintage_rows(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,6 +133,7 @@ def vintage_rows(obs: DataFrame) -> tuple[DataFrame, DataFrame]:
         to_number("value").alias("value"),
         "realtime_start",
         "landed_at",
+        F.year(F.col("_date")).alias(PARTITION),
     )
     return rows, rejects
 
@@ -146,7 +152,8 @@ def merge_observation_batch(
     """
     rows, rejects = vintage_rows(batch)
     rejects.write.mode("overwrite").parquet(f"{target}_quarantine/batch={batch_id}")
-    return upsert_latest(spark, target, rows, VINTAGE_KEY, VINTAGE_ORDER)
+    stored = upsert_latest(spark, target, rows, VINTAGE_KEY, VINTAGE_ORDER, partition=PARTITION)
+    return stored.select(*VINTAGE_COLUMNS)
 
 
 def observation_latest_vintage_merge(
@@ -180,12 +187,17 @@ CLOSE_SCHEMA = StructType([
     StructField("date", DateType()),
     StructField("close", DecimalType(14, 6)),
 ])
+# Stored layout: the close table partitioned by year, so an append checks only
+# the years it touches.
+STORED_CLOSE_SCHEMA = StructType([*CLOSE_SCHEMA.fields, StructField(PARTITION, IntegerType())])
+CLOSE_COLUMNS = CLOSE_SCHEMA.fieldNames()
 LEDGER_SCHEMA = StructType([StructField("file_name", StringType())])
 
 
 def append_new_keys(spark: SparkSession, target: str, rows: DataFrame) -> None:
     """Insert rows whose (symbol, date) is not stored yet; stored keys are never replaced."""
-    insert_new_keys(spark, target, rows, ["symbol", "date"], CLOSE_SCHEMA)
+    insert_new_keys(spark, target, rows.withColumn(PARTITION, F.year("date")),
+                    ["symbol", "date"], STORED_CLOSE_SCHEMA, partition=PARTITION)
 
 
 def quotes_incremental_append(
@@ -204,7 +216,6 @@ def quotes_incremental_append(
     """
     target = target or default_target(spark, "index_close_incremental", data_dir)
     ledger = f"{target}_loaded_files"
-    ensure_table(spark, target, CLOSE_SCHEMA)
     ensure_table(spark, ledger, LEDGER_SCHEMA)
     quotes = read_table(spark, data_dir, "index_quotes")
     while True:
@@ -222,7 +233,14 @@ def quotes_incremental_append(
         append_rows(pending, ledger)
         if not files_per_batch:
             break
-    return spark.read.schema(CLOSE_SCHEMA).parquet(target)
+    return read_closes(spark, target)
+
+
+def read_closes(spark: SparkSession, target: str) -> DataFrame:
+    """The stored close table in its published columns (empty if never written)."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], CLOSE_SCHEMA)
+    return spark.read.schema(STORED_CLOSE_SCHEMA).parquet(target).select(*CLOSE_COLUMNS)
 
 
 

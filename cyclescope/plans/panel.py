@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cyclescope.functions import as_float32, label_year, parse_date, quarter_label, round_half_even
 from cyclescope.operators.cleaning import drop_incomplete
 from cyclescope.operators.timeseries import label_recession, quarterly_mean
+from cyclescope.plans.observations import current_observations
 from cyclescope.plans.tables import (
     gdp_growth_rows,
     housing_rows,
@@ -66,21 +67,32 @@ ROLLUP_SOURCES = (
 )
 
 
-def cleaned_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six cleaned tables, built from the raw inputs (lazy plans)."""
+# Catalog series the panel's observation-based sources read, in one shared pass.
+PANEL_SERIES = ["gdp", "consumer_sentiment", "oil"]
+
+
+def cleaned_sources(
+    spark: SparkSession, data_dir: str, with_annual: bool = True
+) -> dict[str, DataFrame]:
+    """The six cleaned tables, built from the raw inputs (lazy plans).
+
+    Growth, sentiment and oil come from one current-observations plan; the
+    three branches share its scan and shuffle (Spark reuses the exchange).
+    """
     obs = read_table(spark, data_dir, "observations")
     catalog = read_table(spark, data_dir, "series_catalog")
+    current = current_observations(obs, catalog, PANEL_SERIES)
     return {
         "index": index_close_rows(read_table(spark, data_dir, "index_quotes")).rows,
         "gdp": gdp_growth_rows(
-            obs,
-            catalog,
+            current,
             read_table(spark, data_dir, "economies"),
             read_table(spark, data_dir, "outlook_wide"),
+            with_annual,
         ),
         "yields": yield_rows(read_table(spark, data_dir, "yield_curves")).rows,
-        "sentiment": sentiment_rows(obs, catalog),
-        "oil": oil_rows(obs, catalog),
+        "sentiment": sentiment_rows(current),
+        "oil": oil_rows(current),
         "housing": housing_rows(read_table(spark, data_dir, "housing_sheets")).rows,
     }
 
@@ -100,8 +112,10 @@ def rollup(df: DataFrame, source: RollupSource, after: str = ROLLUP_AFTER) -> Da
     )
 
 
-def rollups(spark: SparkSession, data_dir: str, after: str = ROLLUP_AFTER) -> dict[str, DataFrame]:
-    tables = cleaned_sources(spark, data_dir)
+def rollups(
+    spark: SparkSession, data_dir: str, after: str = ROLLUP_AFTER, with_annual: bool = True
+) -> dict[str, DataFrame]:
+    tables = cleaned_sources(spark, data_dir, with_annual)
     return {s.name: rollup(tables[s.name], s, after) for s in ROLLUP_SOURCES}
 
 
@@ -175,7 +189,8 @@ def merged_panel_rows(
 
 
 def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merged_panel_rows(rollups(spark, data_dir))
+    # The panel carries no annual growth, so the outlook report is not read.
+    return merged_panel_rows(rollups(spark, data_dir, with_annual=False))
 
 
 def quarterly_merged_panel(

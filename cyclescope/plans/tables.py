@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cyclescope.functions import (
     as_decimal,
     format_regex,
+    out_of_range,
     parse_date,
     to_number,
     utc_date,
@@ -196,14 +197,21 @@ def annual_growth(outlook: DataFrame, economies: DataFrame) -> DataFrame:
 
 
 def gdp_growth_rows(
-    obs: DataFrame, catalog: DataFrame, economies: DataFrame, outlook: DataFrame
+    current: DataFrame, economies: DataFrame, outlook: DataFrame, with_annual: bool = True
 ) -> DataFrame:
-    """Quarterly growth per area and date, with annual growth on January 1 dates."""
-    gdp = current_observations(obs, catalog, ["gdp"]).select(
+    """Quarterly growth per area and date, with annual growth on January 1 dates.
+
+    ``current`` holds current observations with catalog names (at least the
+    gdp series); without ``with_annual`` the outlook is not read at all.
+    """
+    gdp = current.where(F.col("name") == "gdp").select(
         "area_id", "economy_id", "date", F.col("value").alias("quarterly")
     )
-    annual = annual_growth(outlook, economies)
-    return gdp.join(annual, ["economy_id", "date"], "left").select(
+    if with_annual:
+        gdp = gdp.join(annual_growth(outlook, economies), ["economy_id", "date"], "left")
+    else:
+        gdp = gdp.withColumn("annual", F.lit(None).cast("double"))
+    return gdp.select(
         "area_id",
         "date",
         as_decimal("quarterly", 10, 6).alias("gdp_pct_change_quarterly"),
@@ -211,10 +219,18 @@ def gdp_growth_rows(
     )
 
 
-def load_gdp_growth_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gdp_growth_rows(
+def load_current(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
+    """Current observations of the named catalog series, read from ``data_dir``."""
+    return current_observations(
         read_table(spark, data_dir, "observations"),
         read_table(spark, data_dir, "series_catalog"),
+        names,
+    )
+
+
+def load_gdp_growth_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gdp_growth_rows(
+        load_current(spark, data_dir, ["gdp"]),
         read_table(spark, data_dir, "economies"),
         read_table(spark, data_dir, "outlook_wide"),
     )
@@ -332,8 +348,9 @@ def housing_csv_export(spark: SparkSession, data_dir: str, target: str | None =
 # --- sentiment and oil ------------------------------------------------------------
 
 
-def sentiment_rows(obs: DataFrame, catalog: DataFrame, since: str = SENTIMENT_SINCE) -> DataFrame:
-    cur = current_observations(obs, catalog, ["consumer_sentiment"])
+def sentiment_rows(current: DataFrame, since: str = SENTIMENT_SINCE) -> DataFrame:
+    """Consumer sentiment per area and date from ``since`` on; null values stay."""
+    cur = current.where(F.col("name") == "consumer_sentiment")
     return cur.where(F.col("date") >= F.lit(since).cast("date")).select(
         "area_id", "date", as_decimal("value", 10, 6).alias("consumer_sentiment")
     )
@@ -345,28 +362,37 @@ def sentiment_table(spark: SparkSession, data_dir: str, target: str | None = Non
     write_quarantine(
         series_quarantine(spark, data_dir, ["consumer_sentiment"]), f"{target}_quarantine"
     )
-    rows = sentiment_rows(
-        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
-    )
+    rows = sentiment_rows(load_current(spark, data_dir, ["consumer_sentiment"]))
     return replace_table(rows, target, key=["area_id", "date"])
 
 
-def oil_rows(obs: DataFrame, catalog: DataFrame, since: str = OIL_SINCE) -> DataFrame:
-    """Monthly mean oil price per area at month end: each date counted once."""
-    cur = current_observations(obs, catalog, ["oil"]).select("area_id", "date", "value")
-    monthly = monthly_mean(cur, "date", ["value"], keys=["area_id"])
-    return monthly.where(F.col("date") >= F.lit(since).cast("date")).select(
-        "area_id", "date", as_decimal("value", 10, 6).alias("oil")
+def oil_months(current: DataFrame, since: str = OIL_SINCE) -> Cleaned:
+    """Monthly mean oil price per area at month end: each date counted once.
+
+    A mean too large for the stored DECIMAL(10,6) is stored as null and the
+    month is reported with the mean it had.
+    """
+    cur = current.where(F.col("name") == "oil").select("area_id", "date", "value")
+    monthly = monthly_mean(cur, "date", ["value"], keys=["area_id"]).where(
+        F.col("date") >= F.lit(since).cast("date")
+    )
+    rows = monthly.select("area_id", "date", as_decimal("value", 10, 6).alias("oil"))
+    rejects = monthly.where(out_of_range("value", 10, 6)).select(
+        "area_id", "date", F.col("value").alias("mean"), F.lit("out of range").alias("reason")
     )
+    return Cleaned(rows, rejects)
+
+
+def oil_rows(current: DataFrame, since: str = OIL_SINCE) -> DataFrame:
+    return oil_months(current, since).rows
 
 
 def oil_monthly_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: write the monthly oil table and export it as CSV with ISO dates."""
     target = target or default_target(spark, "oil_prices", data_dir)
-    rows = oil_rows(
-        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
-    )
-    stored = replace_table(rows, target, key=["area_id", "date"])
+    months = oil_months(load_current(spark, data_dir, ["oil"]))
+    write_quarantine(months.rejects, f"{target}_quarantine")
+    stored = replace_table(months.rows, target, key=["area_id", "date"])
     csv_export(stored, f"{target}_csv", order=["area_id", "date"])
     return stored
 
@@ -374,11 +400,9 @@ def oil_monthly_table(spark: SparkSession, data_dir: str, target: str | None = N
 # --- consumer panel ---------------------------------------------------------------
 
 
-def consumer_panel_rows(
-    obs: DataFrame, catalog: DataFrame, since: str = CONSUMER_PANEL_SINCE
-) -> DataFrame:
+def consumer_panel_rows(current: DataFrame, since: str = CONSUMER_PANEL_SINCE) -> DataFrame:
     """Month-end panel of the six consumer series; only months where all six are present."""
-    cur = current_observations(obs, catalog, CONSUMER_SERIES)
+    cur = current.where(F.col("name").isin(list(CONSUMER_SERIES)))
     aggs = []
     for n in CONSUMER_SERIES:
         hit = (F.col("name") == n) & F.col("value").isNotNull()
@@ -393,9 +417,7 @@ def consumer_panel_rows(
 def consumer_monthly_panel(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Job: build the consumer panel and export it as CSV; returns the panel."""
     target = target or default_target(spark, "consumer_panel_csv", data_dir)
-    rows = consumer_panel_rows(
-        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
-    )
+    rows = consumer_panel_rows(load_current(spark, data_dir, list(CONSUMER_SERIES)))
     return csv_export(rows, target, order=["area_id", "date"])
 
 
@@ -410,7 +432,7 @@ UTC_DATE_SQL = (
 
 INDEX_ROWS_CTE = f"""
 index_rows AS (
-  SELECT symbol, d AS date, round(close, 6)::DECIMAL(14,6) AS close FROM (
+  SELECT symbol, d AS date, TRY_CAST(round(close, 6) AS DECIMAL(14,6)) AS close FROM (
     SELECT symbol, {UTC_DATE_SQL.format(c='date')} AS d, close,
            row_number() OVER (PARTITION BY symbol, {UTC_DATE_SQL.format(c='date')} ORDER BY file_name, line_no) AS rn
     FROM index_quotes WHERE close IS NOT NULL
@@ -425,8 +447,8 @@ y AS (
   FROM yield_curves
 ),
 yield_rows AS (
-  SELECT curve_id, d AS date, round(s, 6)::DECIMAL(10,6) AS yield_1mo, round(l, 6)::DECIMAL(10,6) AS yield_5yr,
-         round(l - s, 6)::DECIMAL(10,6) AS yield_spread
+  SELECT curve_id, d AS date, TRY_CAST(round(s, 6) AS DECIMAL(10,6)) AS yield_1mo, TRY_CAST(round(l, 6) AS DECIMAL(10,6)) AS yield_5yr,
+         TRY_CAST(round(l - s, 6) AS DECIMAL(10,6)) AS yield_spread
   FROM (SELECT *, row_number() OVER (PARTITION BY curve_id, d ORDER BY file_name, line_no) AS rn
         FROM y WHERE s IS NOT NULL AND l IS NOT NULL AND d IS NOT NULL)
   WHERE rn = 1
@@ -447,8 +469,8 @@ annual AS (
   GROUP BY ALL
 ),
 gdp_rows AS (
-  SELECT c.area_id, c.date, round(c.value, 6)::DECIMAL(10,6) AS gdp_pct_change_quarterly,
-         round(a.annual, 6)::DECIMAL(10,6) AS gdp_pct_change_annual
+  SELECT c.area_id, c.date, TRY_CAST(round(c.value, 6) AS DECIMAL(10,6)) AS gdp_pct_change_quarterly,
+         TRY_CAST(round(a.annual, 6) AS DECIMAL(10,6)) AS gdp_pct_change_annual
   FROM cur c LEFT JOIN annual a ON a.economy_id = c.economy_id AND a.date = c.date
   WHERE c.name = 'gdp'
 )"""
@@ -474,7 +496,7 @@ paired AS (
   FROM anchors a LEFT JOIN sheet v ON v.file_name = a.file_name AND v.row_idx = a.row_idx + 4
 ),
 housing_rows AS (
-  SELECT file_name, d AS date, round(value, 6)::DECIMAL(10,6) AS sb_percentage_difference
+  SELECT file_name, d AS date, TRY_CAST(round(value, 6) AS DECIMAL(10,6)) AS sb_percentage_difference
   FROM (SELECT *, row_number() OVER (PARTITION BY file_name, d ORDER BY row_idx) AS rn
         FROM paired WHERE d IS NOT NULL) WHERE rn = 1
 )"""
@@ -487,19 +509,19 @@ SELECT (row_number() OVER (ORDER BY file_name, date) - 1)::BIGINT AS row_index,
 FROM housing_rows"""
 
 SENTIMENT_TABLE_SQL = f"""WITH {CURRENT_OBSERVATIONS_CTE}
-SELECT area_id, date, round(value, 6)::DECIMAL(10,6) AS consumer_sentiment
+SELECT area_id, date, TRY_CAST(round(value, 6) AS DECIMAL(10,6)) AS consumer_sentiment
 FROM cur WHERE name = 'consumer_sentiment' AND date >= DATE '1978-01-01'"""
 
 OIL_PARTS_CTE = """
 oil_rows AS (
-  SELECT area_id, date, round(oil, 6)::DECIMAL(10,6) AS oil FROM (
+  SELECT area_id, date, TRY_CAST(round(oil, 6) AS DECIMAL(10,6)) AS oil FROM (
     SELECT area_id, last_day(date) AS date, avg(value) AS oil FROM cur WHERE name = 'oil' GROUP BY ALL
   ) WHERE date >= DATE '1986-01-01'
 )"""
 OIL_ROWS_CTE = f"{CURRENT_OBSERVATIONS_CTE},{OIL_PARTS_CTE}"
 SENTIMENT_PARTS_CTE = """
 sentiment_rows AS (
-  SELECT area_id, date, round(value, 6)::DECIMAL(10,6) AS consumer_sentiment
+  SELECT area_id, date, TRY_CAST(round(value, 6) AS DECIMAL(10,6)) AS consumer_sentiment
   FROM cur WHERE name = 'consumer_sentiment' AND date >= DATE '1978-01-01'
 )"""
 

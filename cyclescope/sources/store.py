@@ -69,7 +69,7 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
@@ -89,34 +89,59 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+PARTITION = "part_year"
+
+
+def _touched(rows: DataFrame, partition: str) -> list:
+    # The distinct partition values of one batch: a handful of years, never rows.
+    return [r[0] for r in rows.select(partition).distinct().collect()]
+
+
+def _write_partitions(staged: DataFrame, path: str, partition: str | None) -> None:
+    writer = staged.write.mode("overwrite")
+    if partition:
+        # Only the partitions present in ``staged`` are replaced.
+        writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def _stored(spark: SparkSession, path: str, rows: DataFrame, partition: str | None) -> DataFrame:
+    stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    if partition:
+        stored = stored.where(F.col(partition).isin(_touched(rows, partition)))
+    return stored
+
+
 def upsert_latest(
     spark: SparkSession,
     path: str,
     incoming: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
+    partition: str | None = None,
 ) -> DataFrame:
     """Merge ``incoming`` into the table at ``path``: per key the row with the greatest
     ``order`` tuple wins, whether stored or incoming.
 
-    Rerunning with the same rows changes nothing. The merged result is
-    checkpointed before the table is overwritten, since a Parquet folder can't be
-    rewritten while it is being read.
+    Rerunning with the same rows changes nothing. With ``partition`` (a column
+    derived from the key, such as the year of a date) only the partitions the
+    batch touches are read and rewritten, so a batch costs its own size rather
+    than the table's. The merge is checkpointed before it is written, since a
+    Parquet folder can't be rewritten while it is being read.
     """
     columns = incoming.columns
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*columns)
-        both = stored.unionByName(incoming)
-    else:
-        both = incoming
+    both = (
+        _stored(spark, path, incoming, partition).unionByName(incoming)
+        if path_exists(spark, path) else incoming
+    )
+    value_cols = [c for c in columns if c not in key]
     packed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in columns if c not in key])
+                      *[F.col(c) for c in value_cols])
     merged = both.groupBy(*key).agg(F.max(packed).alias("_w")).select(
-        *key, *[F.col(f"_w.{c}").alias(c) for c in columns if c not in key]
+        *key, *[F.col(f"_w.{c}").alias(c) for c in value_cols]
     ).select(*columns)
-    staged = stage(merged)
-    staged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _write_partitions(stage(merged), path, partition)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
@@ -127,28 +152,52 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def replace_keys(
-    spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str]
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    partition: str | None = None,
 ) -> DataFrame:
-    """Upsert where incoming rows simply replace stored rows of the same key."""
+    """Upsert where incoming rows simply replace stored rows of the same key.
+
+    ``partition`` limits the rewrite to the partitions the rows touch, as in
+    ``upsert_latest``; the key must determine the partition value.
+    """
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*rows.columns)
-        kept = stored.join(rows.select(*key).distinct(), list(key), "left_anti")
+        kept = _stored(spark, path, rows, partition).join(
+            rows.select(*key).distinct(), list(key), "left_anti")
         merged = kept.unionByName(rows)
     else:
         merged = rows
-    staged = stage(merged)
-    staged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _write_partitions(stage(merged), path, partition)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def insert_new_keys(
-    spark: SparkSession, path: str, rows: DataFrame, key: Sequence[str], schema: StructType
+    spark: SparkSession,
+    path: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    schema: StructType,
+    partition: str | None = None,
 ) -> None:
     """Append rows whose key is not stored yet; stored rows are never replaced.
 
     Rerunning with the same rows adds nothing, so a retried batch is harmless.
+    With ``partition`` only the touched partitions' keys are read for the check.
     """
-    ensure_table(spark, path, schema)
-    stored = spark.read.schema(schema).parquet(path).select(*key)
-    fresh = stage(rows.join(stored, list(key), "left_anti"))
-    append_rows(fresh.select(*[f.name for f in schema.fields]), path)
+    names = [f.name for f in schema.fields]
+    if not path_exists(spark, path):
+        empty = spark.createDataFrame([], schema)
+        writer = empty.write.mode("errorifexists")
+        if partition:
+            writer = writer.partitionBy(partition)
+        writer.parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+    if partition:
+        stored = stored.where(F.col(partition).isin(_touched(rows, partition)))
+    fresh = stage(rows.join(stored.select(*key), list(key), "left_anti"))
+    writer = fresh.select(*names).write.mode("append")
+    if partition:
+        writer = writer.partitionBy(partition)
+    writer.parquet(path)

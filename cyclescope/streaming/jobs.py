@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DecimalType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -27,9 +28,10 @@ from pyspark.sql.types import (
 from cyclescope.functions import quarter_label
 from cyclescope.operators.timeseries import runs
 from cyclescope.plans.loads import (
-    CLOSE_SCHEMA,
+    read_closes,
     VINTAGE_KEY,
     VINTAGE_ORDER,
+    STORED_VINTAGE_SCHEMA,
     append_new_keys,
     vintage_rows,
 )
@@ -45,6 +47,7 @@ from cyclescope.plans.tables import (
     yield_rows,
 )
 from cyclescope.sources.store import (
+    PARTITION,
     default_target,
     insert_new_keys,
     is_directory,
@@ -82,6 +85,15 @@ def run_available(stream: DataFrame, process, checkpoint: str, output_mode: str
     query.awaitTermination()
 
 
+QUARTERLY_SCHEMA = (
+    f"series_id string, quarter string, mean double, n_values bigint, {PARTITION} int"
+)
+LATENESS_SCHEMA = (
+    f"series_id string, landing_month date, rows bigint, late bigint, max_delay_days int, "
+    f"{PARTITION} int"
+)
+
+
 def _batch_part(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id}"
 
@@ -101,13 +113,13 @@ def observations_stream_current(spark: SparkSession, data_dir: str,
         observation_quarantine(batch, catalog).write.mode("overwrite").parquet(
             _batch_part(f"{target}_quarantine", batch_id))
         rows, _ = vintage_rows(batch.join(ids, "series_id", "left_semi"))
-        upsert_latest(session, target, rows, VINTAGE_KEY, VINTAGE_ORDER)
+        upsert_latest(session, target, rows, VINTAGE_KEY, VINTAGE_ORDER, partition=PARTITION)
 
     run_available(stream_table(spark, data_dir, "observations"), process, f"{target}_checkpoint")
     if not path_exists(spark, target):
         return spark.createDataFrame([], "series_id string, name string, area_id string, "
                                          "date date, value double")
-    return spark.read.parquet(target).join(catalog, "series_id").select(
+    return spark.read.schema(STORED_VINTAGE_SCHEMA).parquet(target).join(catalog, "series_id").select(
         "series_id", "name", "area_id", "date", "value")
 
 
@@ -127,16 +139,17 @@ def observations_stream_quarterly_mean(spark: SparkSession, data_dir: str,
         rows, _ = vintage_rows(batch.join(ids, "series_id", "left_semi"))
         rows = rows.persist()
         try:
-            upsert_latest(session, current, rows, VINTAGE_KEY, VINTAGE_ORDER)
+            upsert_latest(session, current, rows, VINTAGE_KEY, VINTAGE_ORDER, partition=PARTITION)
             touched = rows.select("series_id", quarter_label("date").alias("quarter")).distinct()
             fresh = (
-                session.read.parquet(current)
+                session.read.schema(STORED_VINTAGE_SCHEMA).parquet(current)
                 .withColumn("quarter", quarter_label("date"))
                 .join(touched, ["series_id", "quarter"], "left_semi")
                 .groupBy("series_id", "quarter")
                 .agg(F.avg("value").alias("mean"), F.count("value").alias("n_values"))
+                .withColumn(PARTITION, F.substring("quarter", 1, 4).cast("int"))
             )
-            replace_keys(session, target, fresh, ["series_id", "quarter"])
+            replace_keys(session, target, fresh, ["series_id", "quarter"], partition=PARTITION)
         finally:
             rows.unpersist()
 
@@ -144,7 +157,8 @@ def observations_stream_quarterly_mean(spark: SparkSession, data_dir: str,
     if not path_exists(spark, target):
         return spark.createDataFrame([], "series_id string, quarter string, mean double, "
                                          "n_values bigint")
-    return spark.read.parquet(target).select("series_id", "quarter", "mean", "n_values")
+    return spark.read.schema(QUARTERLY_SCHEMA).parquet(target).select(
+        "series_id", "quarter", "mean", "n_values")
 
 
 LATENESS_DAYS = 30
@@ -169,13 +183,16 @@ def landing_lateness_report(spark: SparkSession, data_dir: str,
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch.sparkSession, target, batch, ["series_id", "landing_month"])
+        rows = batch.withColumn(PARTITION, F.year("landing_month"))
+        replace_keys(batch.sparkSession, target, rows, ["series_id", "landing_month"],
+                     partition=PARTITION)
 
     run_available(report, process, f"{target}_checkpoint", output_mode="update")
     if not path_exists(spark, target):
         return spark.createDataFrame([], "series_id string, landing_month date, rows bigint, "
                                          "late bigint, max_delay_days int")
-    return spark.read.parquet(target)
+    return spark.read.schema(LATENESS_SCHEMA).parquet(target).select(
+        "series_id", "landing_month", "rows", "late", "max_delay_days")
 
 
 # --- index quotes -----------------------------------------------------------------
@@ -193,8 +210,7 @@ def quotes_stream_daily_close(spark: SparkSession, data_dir: str,
         append_new_keys(batch.sparkSession, target, cleaned.rows)
 
     run_available(stream_table(spark, data_dir, "index_quotes"), process, f"{target}_checkpoint")
-    return spark.read.schema(CLOSE_SCHEMA).parquet(target) if path_exists(spark, target) \
-        else spark.createDataFrame([], CLOSE_SCHEMA)
+    return read_closes(spark, target)
 
 
 # --- yield curves -----------------------------------------------------------------
@@ -206,6 +222,7 @@ YIELD_SCHEMA = StructType([
     StructField("yield_5yr", DecimalType(10, 6)),
     StructField("yield_spread", DecimalType(10, 6)),
 ])
+STORED_YIELD_SCHEMA = StructType([*YIELD_SCHEMA.fields, StructField(PARTITION, IntegerType())])
 SPELL_SCHEMA = StructType([
     StructField("curve_id", StringType()),
     StructField("date", DateType()),
@@ -235,9 +252,10 @@ def inversion_start_events(spark: SparkSession, data_dir: str,
         cleaned = yield_rows(batch)
         cleaned.rejects.write.mode("overwrite").parquet(
             _batch_part(f"{target}_quarantine", batch_id))
-        insert_new_keys(session, cleaned_path, cleaned.rows, ["curve_id", "date"], YIELD_SCHEMA)
+        insert_new_keys(session, cleaned_path, cleaned.rows.withColumn(PARTITION, F.year("date")),
+                        ["curve_id", "date"], STORED_YIELD_SCHEMA, partition=PARTITION)
         touched = cleaned.rows.select("curve_id").distinct()
-        curves = session.read.schema(YIELD_SCHEMA).parquet(cleaned_path).join(
+        curves = session.read.schema(STORED_YIELD_SCHEMA).parquet(cleaned_path).join(
             touched, "curve_id", "left_semi")
         spells = inversion_spells(curves)
         if path_exists(session, target):
