@@ -131,6 +131,13 @@ def observation_quarantine(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def observation_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows kept out of the typed series table: uncatalogued series or unreadable dates."""
+    return observation_quarantine(
+        read_table(spark, data_dir, "observations"), read_table(spark, data_dir, "series_catalog")
+    )
+
+
 def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed table of current observations of every catalogued series."""
     return load_current(spark, data_dir).select(
@@ -354,3 +361,9 @@ SELECT s.series_id, first_date, last_date, coalesce(dates, 0) AS dates, coalesce
   CASE WHEN s.frequency = 'Monthly' THEN mg WHEN s.frequency = 'Quarterly' THEN qg END AS gaps,
   coalesce(late, 0) AS late
 FROM series_catalog s LEFT JOIN per USING (series_id) LEFT JOIN late USING (series_id)"""
+
+OBSERVATION_QUARANTINE_REPORT_SQL = f"""
+SELECT o.series_id, o.date, o.value, o.realtime_start, o.landed_at,
+  CASE WHEN s.series_id IS NULL THEN 'unknown series' ELSE 'bad date' END AS reason
+FROM observations o LEFT JOIN (SELECT DISTINCT series_id FROM series_catalog) s USING (series_id)
+WHERE s.series_id IS NULL OR ({OBS_DATE_SQL.format(c='o.date')}) IS NULL"""

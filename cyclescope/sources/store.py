@@ -201,3 +201,32 @@ def insert_new_keys(
     if partition:
         writer = writer.partitionBy(partition)
     writer.parquet(path)
+
+
+def table_materialize(df: DataFrame, path: str, schema: StructType,
+                      key: Sequence[str] | None = None) -> DataFrame:
+    """Create a typed table and fill it by position from a query's columns.
+
+    Column i of ``df`` goes to field i of ``schema`` (names may differ), cast to
+    the declared type; the key is checked before the table is written.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"{len(df.columns)} columns for {len(schema.fields)} fields")
+    typed = df.select(*[F.col(c).cast(f.dataType).alias(f.name)
+                        for c, f in zip(df.columns, schema.fields)])
+    return replace_table(typed, path, key)
+
+
+def table_drop_columns(spark: SparkSession, path: str, cols: Sequence[str], target: str) -> DataFrame:
+    """Rewrite a stored table without some columns, into ``target``."""
+    return replace_table(spark.read.parquet(path).drop(*cols), target)
+
+
+def table_delete_where(spark: SparkSession, path: str, cond, target: str) -> DataFrame:
+    """Rewrite a stored table without the rows where ``cond`` is true; null keeps a row."""
+    return replace_table(spark.read.parquet(path).where(~F.coalesce(cond, F.lit(False))), target)
+
+
+def table_update(spark: SparkSession, path: str, assignments: dict, target: str) -> DataFrame:
+    """Rewrite a stored table with columns reassigned, each from its own old value."""
+    return replace_table(spark.read.parquet(path).withColumns(assignments), target)

@@ -122,3 +122,26 @@ def test_replace_table_refuses_a_broken_key(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "k string, v int")
     with pytest.raises(KeyViolationError):
         replace_table(df, os.path.join(tempfile.mkdtemp(), "t"), key=["k"])
+
+
+def test_table_transforms(spark):
+    from cyclescope.functions import round_half_even
+    from cyclescope.sources.store import (
+        table_delete_where,
+        table_drop_columns,
+        table_materialize,
+        table_update,
+    )
+
+    folder = tempfile.mkdtemp()
+    rows = spark.createDataFrame([("2024-Q4", 1.005, 9.0), ("2025-Q1", 0.125, None)],
+                                 "q string, a double, b double")
+    schema = spark.createDataFrame([], "quarter string, x float, y float").schema
+    t = table_materialize(rows, os.path.join(folder, "t"), schema, key=["quarter"])
+    assert t.columns == ["quarter", "x", "y"]
+    t = table_drop_columns(spark, os.path.join(folder, "t"), ["y"], os.path.join(folder, "t2"))
+    t = table_delete_where(spark, os.path.join(folder, "t2"),
+                           F.substring("quarter", 1, 4) == "2025", os.path.join(folder, "t3"))
+    t = table_update(spark, os.path.join(folder, "t3"), {"x": round_half_even("x", 2)},
+                     os.path.join(folder, "t4"))
+    assert [tuple(r) for r in t.collect()] == [("2024-Q4", 1.0)]

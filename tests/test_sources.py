@@ -53,3 +53,42 @@ def test_csv_round_trip_and_header_promotion(spark):
                                 "pos int, a string, b string")
     promoted = promote_header(raw, "pos")
     assert promoted.columns == ["COUNTRY", "1981.0"] and promoted.count() == 1
+
+
+def _write_xlsx(path, sheets):
+    """A minimal workbook with inline strings, numbers and a date-styled cell."""
+    import zipfile
+
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets>' + "".join(
+            f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(sheets))
+            + "</sheets></workbook>")
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   + "".join(f'<Relationship Id="rId{i + 1}" Target="worksheets/sheet{i + 1}.xml"/>'
+                             for i in range(len(sheets))) + "</Relationships>")
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{ns}"><cellXfs count="2"><xf numFmtId="0"/>'
+                                    '<xf numFmtId="14"/></cellXfs></styleSheet>')
+        for i, rows in enumerate(sheets.values()):
+            body = "".join(f'<row r="{r}">{cells}</row>' for r, cells in rows)
+            z.writestr(f"xl/worksheets/sheet{i + 1}.xml", f'<worksheet xmlns="{ns}"><sheetData>{body}'
+                       "</sheetData></worksheet>")
+
+
+def test_workbook_rows_keep_blank_rows_and_dates(spark):
+    from cyclescope.sources.workbook import workbook_rows
+
+    folder = tempfile.mkdtemp()
+    _write_xlsx(os.path.join(folder, "market_balance_a.xlsx"), {
+        "Sheet 1": [(1, '<c r="A1" s="1"><v>45716</v></c><c r="B1" t="inlineStr"><is><t>Buyers</t></is></c>'
+                       '<c r="C1"><v>3696</v></c>'),
+                    (3, '<c r="D3"><v>-1.25</v></c>')],
+        "Notes": [(1, '<c r="A1" t="inlineStr"><is><t>text</t></is></c>')],
+    })
+    grid = workbook_rows(spark, os.path.join(folder, "*.xlsx"), sheet="Sheet 1")
+    rows = sorted((r.row_idx, list(r.cells)) for r in grid.collect())
+    assert rows == [(0, ["2025-02-28 00:00:00", "Buyers", "3696", None]),
+                    (1, [None, None, None, None]),
+                    (2, [None, None, None, "-1.25"])]
