@@ -26,7 +26,7 @@ from cyclescope.plans.tables import (
     sentiment_rows,
     yield_rows,
 )
-from cyclescope.sources.store import default_target, replace_table
+from cyclescope.sources.store import default_target, replace_table, stage
 from cyclescope.sources.tables import read_table
 
 # Rollups keep dates strictly after this day.
@@ -72,16 +72,20 @@ PANEL_SERIES = ["gdp", "consumer_sentiment", "oil"]
 
 
 def cleaned_sources(
-    spark: SparkSession, data_dir: str, with_annual: bool = True
+    spark: SparkSession, data_dir: str, with_annual: bool = True, staged: bool = False
 ) -> dict[str, DataFrame]:
     """The six cleaned tables, built from the raw inputs (lazy plans).
 
-    Growth, sentiment and oil come from one current-observations plan; the
-    three branches share its scan and shuffle (Spark reuses the exchange).
+    Growth, sentiment and oil come from one current-observations plan; within
+    one query the three branches share its scan and shuffle (Spark reuses the
+    exchange). With ``staged`` that plan is materialised once, for jobs that
+    run several actions over it.
     """
     obs = read_table(spark, data_dir, "observations")
     catalog = read_table(spark, data_dir, "series_catalog")
     current = current_observations(obs, catalog, PANEL_SERIES)
+    if staged:
+        current = stage(current)
     return {
         "index": index_close_rows(read_table(spark, data_dir, "index_quotes")).rows,
         "gdp": gdp_growth_rows(
@@ -113,9 +117,13 @@ def rollup(df: DataFrame, source: RollupSource, after: str = ROLLUP_AFTER) -> Da
 
 
 def rollups(
-    spark: SparkSession, data_dir: str, after: str = ROLLUP_AFTER, with_annual: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    after: str = ROLLUP_AFTER,
+    with_annual: bool = True,
+    staged: bool = False,
 ) -> dict[str, DataFrame]:
-    tables = cleaned_sources(spark, data_dir, with_annual)
+    tables = cleaned_sources(spark, data_dir, with_annual, staged)
     return {s.name: rollup(tables[s.name], s, after) for s in ROLLUP_SOURCES}
 
 
@@ -139,7 +147,7 @@ def quarterly_rollup_tables(
     target = target or default_target(spark, "quarterly", data_dir)
     stored = {
         s.name: replace_table(wide, f"{target}_{s.name}", key=["entity", "quarter"])
-        for s, wide in zip(ROLLUP_SOURCES, rollups(spark, data_dir).values())
+        for s, wide in zip(ROLLUP_SOURCES, rollups(spark, data_dir, staged=True).values())
     }
     return rollups_long(stored)
 

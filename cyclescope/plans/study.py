@@ -41,7 +41,7 @@ from cyclescope.operators.models import (
 )
 from cyclescope.operators.ordering import ordered_positions
 from cyclescope.plans.panel import LABELLED_PANEL_CTE, labelled_panel
-from cyclescope.sources.store import stage
+from cyclescope.sources.store import input_fingerprint, stage
 
 LABEL = "recession"
 # The three predictor sets compared by the study, by name.
@@ -144,7 +144,29 @@ class Study:
         )
 
 
+# Studies already built in this session, by input fingerprint (see build_study).
+_STUDIES: dict[tuple, Study] = {}
+STUDY_INPUTS = ("index_quotes", "yield_curves", "observations", "series_catalog", "recession_flags")
+
+
 def build_study(spark: SparkSession, data_dir: str, ridge: bool = True) -> Study:
+    """Stage the labelled panel, fit the unpenalised models, split, fit the penalised ones.
+
+    A study is reused by later queries of the same session while its input
+    files are unchanged (same paths, sizes and modification times), so the
+    outputs of one study all describe the same fits.
+    """
+    key = (spark.sparkContext.applicationId, input_fingerprint(spark, data_dir, STUDY_INPUTS))
+    found = _STUDIES.get(key)
+    if found is not None and (found.ridge_fits or not ridge):
+        return found
+    study = _build_study(spark, data_dir, ridge)
+    _STUDIES.clear()
+    _STUDIES[key] = study
+    return study
+
+
+def _build_study(spark: SparkSession, data_dir: str, ridge: bool) -> Study:
     panel = stage(labelled_panel(spark, data_dir))
     full = fit_logits(panel, model_specs(), LABEL)
     split = stage(split_panel(panel)) if ridge else panel

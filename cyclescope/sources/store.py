@@ -38,6 +38,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
+    """Paths, sizes and modification times of the files of some input tables."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in tables:
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            out.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder, cutting its lineage.
 
