@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclescope.functions import as_float32, label_year, parse_date, quarter_label, round_half_even
@@ -250,6 +250,19 @@ def labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def panel_quarterly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and merged quarter, each measure's change from the area's previous
+    quarter row (null on the first row or where either value is missing): the
+    changes a leading-indicator model would use as predictors."""
+    merged = merged_panel(spark, data_dir)
+    w = Window.partitionBy("area_id").orderBy("quarter")
+    return merged.select(
+        "area_id",
+        "quarter",
+        *[(F.col(m) - F.lag(m).over(w)).alias(f"change_{m}") for m in PANEL_MEASURES],
+    )
+
+
 def panel_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area and measure: merged quarters, quarters missing it, incomplete quarters."""
     panel = merged_panel(spark, data_dir)
@@ -356,3 +369,8 @@ long AS (
 SELECT area_id, measure, count(*) AS quarters, count(*) FILTER (WHERE value IS NULL) AS missing,
        count(*) FILTER (WHERE incomplete) AS incomplete
 FROM long GROUP BY ALL"""
+
+PANEL_QUARTERLY_CHANGES_SQL = f"""WITH {MERGED_PANEL_CTE}
+SELECT area_id, quarter, """ + ",\n  ".join(
+    f"{m} - lag({m}) OVER (PARTITION BY area_id ORDER BY quarter) AS change_{m}" for m in PANEL_MEASURES
+) + "\nFROM merged"

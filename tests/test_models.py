@@ -29,7 +29,7 @@ def test_unpenalised_fit_matches_closed_form(binary):
     assert 2 * fit.k - 2 * fit.log_likelihood == pytest.approx(27.468282, abs=1e-6)
 
 
-def test_penalised_fit_matches_reference(binary):
+def test_penalised_fit_matches_known_solution(binary):
     fit = fit_logits(binary, [LogitSpec("m", ("x",))], "y", penalty=1.0, max_iter=100)["m"]
     assert np.allclose(fit.coef, [-0.886283, 0.918775], atol=1e-6)
 
