@@ -32,6 +32,9 @@ class LogitSpec:
     name: str
     features: tuple[str, ...]
     where: Column | None = None
+    # L2 penalty (1 / C) and iteration cap for this model; None takes the call's values.
+    penalty: float | None = None
+    max_iter: int | None = None
 
     @property
     def terms(self) -> list[str]:
@@ -222,7 +225,15 @@ def fit_logits(
     singular, or which doesn't converge (complete separation) is returned with
     ``converged=False`` and no numbers.
     """
-    states = {s.name: _Newton(len(s.terms), penalty, max_iter, tol) for s in specs}
+    states = {
+        s.name: _Newton(
+            len(s.terms),
+            penalty if s.penalty is None else s.penalty,
+            max_iter if s.max_iter is None else s.max_iter,
+            tol,
+        )
+        for s in specs
+    }
     counts: dict[str, tuple[int, int]] = {}
     by_name = {s.name: s for s in specs}
     tags = {s.name: f"m{i}" for i, s in enumerate(specs)}
@@ -246,7 +257,7 @@ def fit_logits(
             n = int(row[f"{tag}_n"] or 0)
             pos = int(round(row[f"{tag}_pos"] or 0))
             counts[s.name] = (n, pos)
-            if n == 0 or (penalty == 0.0 and pos in (0, n)) or (penalty > 0 and pos in (0, n)):
+            if n == 0 or pos in (0, n):
                 st.done, st.status = True, "one class"
                 continue
             g = np.array([row[f"{tag}_g{i}"] for i in range(k)], dtype=float)

@@ -168,13 +168,21 @@ def build_study(spark: SparkSession, data_dir: str, ridge: bool = True) -> Study
 
 def _build_study(spark: SparkSession, data_dir: str, ridge: bool) -> Study:
     panel = stage(labelled_panel(spark, data_dir))
-    full = fit_logits(panel, model_specs(), LABEL)
-    split = stage(split_panel(panel)) if ridge else panel
-    ridge_fits = (
-        fit_logits(split.where(F.col("split") == "train"), model_specs(), LABEL,
-                   penalty=1.0 / RIDGE_C, max_iter=100)
-        if ridge else {}
-    )
+    if not ridge:
+        return Study(spark, panel, panel, fit_logits(panel, model_specs(), LABEL), {})
+    split = stage(split_panel(panel))
+    # Unpenalised fits on every row and penalised fits on the training rows run
+    # together: each Newton pass is one aggregation for all six models.
+    train = F.col("split") == "train"
+    ridge_specs = [
+        LogitSpec(f"ridge:{s.name}", s.features, train, penalty=1.0 / RIDGE_C, max_iter=100)
+        for s in model_specs()
+    ]
+    fits = fit_logits(split, model_specs() + ridge_specs, LABEL)
+    full = {s.name: fits[s.name] for s in model_specs()}
+    ridge_fits = {s.name: fits[f"ridge:{s.name}"] for s in model_specs()}
+    for name, fit in ridge_fits.items():
+        fit.name = name
     return Study(spark, panel, split, full, ridge_fits)
 
 
