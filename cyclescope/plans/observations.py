@@ -14,13 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclescope.functions import (
-    NUMBER_PATTERN,
-    month_end,
-    parse_date,
-    quarter_label,
-    to_number,
-)
+from cyclescope.functions import NUMBER_PATTERN, parse_date, to_number
 from cyclescope.operators.cleaning import last_per_key
 from cyclescope.operators.timeseries import (
     align_series,

@@ -1,8 +1,5 @@
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from cyclescope.functions import (
     parse_date,
     quarter_label,
