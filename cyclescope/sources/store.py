@@ -19,6 +19,11 @@ from cyclescope.operators.quality import key_violations
 from cyclescope.sources.tables import checkpoint_dir, warehouse_dir
 
 
+# Version of the stored table layout; bumped when a job's stored columns or
+# partitioning change, so default folders never mix layouts.
+STORE_LAYOUT = "v1"
+
+
 class KeyViolationError(ValueError):
     """Raised when rows about to be written break the table's primary key."""
 
@@ -28,7 +33,7 @@ def default_target(spark: SparkSession, name: str, source: str) -> str:
     caller names no folder. Each input folder gets its own tables, so stateful
     jobs (upserts, incremental appends) never mix rows of different inputs."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{warehouse_dir(spark)}/cyclescope/{tag}/{name}"
+    return f"{warehouse_dir(spark)}/cyclescope/{STORE_LAYOUT}/{tag}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
