@@ -38,6 +38,7 @@ from cyclescope.sources.store import (
     upsert_latest,
     write_quarantine,
 )
+from cyclescope.sources.jdbc import jdbc_bulk_load, jdbc_scan, jdbc_table_replace
 from cyclescope.sources.tables import read_table
 
 # --- roster bulk load -------------------------------------------------------------
@@ -88,13 +89,28 @@ def roster_rows(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     return with_ids.select("id", "last_name", "first_name", "ssn", "gpa"), rejects
 
 
-def roster_bulk_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+# Column types of the roster table when it is created in a relational database.
+ROSTER_DDL = "last_name VARCHAR(50), first_name VARCHAR(50), ssn CHAR(11), gpa DECIMAL(3,2)"
+
+
+def roster_bulk_load(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    jdbc: dict | None = None,
+) -> DataFrame:
     """Job: recreate the roster table, append valid lines in batches of 10,000 rows,
-    quarantine invalid ones, then read the row count back and compare."""
+    quarantine invalid ones, then read the row count back and compare.
+
+    The table is a Parquet folder (``target``), or, with ``jdbc`` (``url``,
+    ``table`` and connection options), a table in a relational database.
+    """
     target = target or default_target(spark, "roster", data_dir)
     rows, rejects = roster_rows(read_table(spark, data_dir, "roster"))
     rows = stage(rows.select([F.col(f.name).cast(f.dataType) for f in ROSTER_SCHEMA.fields]))
     write_quarantine(rejects, f"{target}_quarantine")
+    if jdbc is not None:
+        return _roster_to_database(spark, rows, dict(jdbc))
     # Recreate: an empty typed table replaces whatever was there.
     spark.createDataFrame([], ROSTER_SCHEMA).write.mode("overwrite").parquet(target)
     expected = rows.count()
@@ -106,6 +122,19 @@ def roster_bulk_load(spark: SparkSession, data_dir: str, target: str | None = No
     return stored
 
 
+def _roster_to_database(spark: SparkSession, rows: DataFrame, jdbc: dict) -> DataFrame:
+    url, table = jdbc.pop("url"), jdbc.pop("table")
+    expected = rows.count()
+    # Recreate the table empty with its declared column types, then append in batches.
+    jdbc_table_replace(rows.limit(0), url, table, column_types=ROSTER_DDL, options=jdbc)
+    jdbc_bulk_load(rows, url, table, options=jdbc, batch_size=LOAD_BATCH_ROWS)
+    stored = jdbc_scan(spark, url, table, options=jdbc)
+    got = stored.count()
+    if got != expected:
+        raise RuntimeError(f"roster load read back {got} rows, expected {expected}")
+    return stored
+
+
 # --- latest-vintage upsert --------------------------------------------------------
 
 VINTAGE_SCHEMA = StructType([
