@@ -381,6 +381,39 @@ def lagged_spread_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spread_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does a falling spread lead recessions: the label regressed on the change of the
+    yield spread over the previous quarter row, taken one and two rows earlier.
+
+    Per area in quarter order, change = spread(row - lag) - spread(row - lag - 1);
+    rows without both earlier rows are left out for that lag. All lags are fitted
+    together, one aggregation per Newton pass.
+    """
+    panel = stage(labelled_panel(spark, data_dir).select(
+        "area_id", "quarter", "avg_yield_spread", LABEL))
+    w = Window.partitionBy("area_id").orderBy("quarter")
+    lags = (1, 2)
+    changes = panel.select(LABEL, *[
+        (F.lag("avg_yield_spread", lag).over(w) - F.lag("avg_yield_spread", lag + 1).over(w))
+        .alias(f"d{lag}") for lag in lags
+    ])
+    fits = fit_logits(stage(changes), [LogitSpec(str(lag), (f"d{lag}",)) for lag in lags], LABEL)
+    rows = []
+    for lag in lags:
+        fit = fits[str(lag)]
+        if fit.converged:
+            b, se = float(fit.coef[1]), float(fit.std_errors()[1])
+            rows.append((lag, fit.n, b, se, normal_two_sided_p(b / se),
+                         4.0 - 2.0 * fit.log_likelihood, True))
+        else:
+            rows.append((lag, fit.n, None, None, None, None, False))
+    return spark.createDataFrame(
+        rows,
+        "lag int, n bigint, estimate double, std_error double, p_value double, aic double, "
+        "converged boolean",
+    )
+
+
 # --- reference SQL (DuckDB) over the raw tables -----------------------------------
 
 STRATIFIED_SPLIT_SQL = f"""WITH {LABELLED_PANEL_CTE},

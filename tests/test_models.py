@@ -101,3 +101,25 @@ def test_chi2_tail():
     assert chi2_sf(3.841459, 1) == pytest.approx(0.05, abs=1e-6)
     assert chi2_sf(10.0, 4) == pytest.approx(0.040428, abs=1e-6)
     assert chi2_sf(0.0, 2) == 1.0
+
+
+def test_spread_change_model_matches_in_memory_fit(spark):
+    import os
+
+    from conftest import DATA_ROOT
+    from cyclescope.plans.panel import labelled_panel
+    from cyclescope.plans.study import spread_change_model
+
+    data = os.path.join(DATA_ROOT, "sf0.1")
+    got = {r.lag: r for r in spread_change_model(spark, data).collect()}
+    pdf = labelled_panel(spark, data).toPandas().sort_values(["area_id", "quarter"], kind="stable")
+    spread = pdf.groupby("area_id")["avg_yield_spread"]
+    for lag in (1, 2):
+        d = (spread.shift(lag) - spread.shift(lag + 1)).to_numpy()
+        keep = ~np.isnan(d)
+        fit = fit_logit_arrays(d[keep], pdf["recession"].to_numpy(float)[keep])
+        assert got[lag].n == keep.sum()
+        assert got[lag].converged == fit.converged
+        if fit.converged:
+            assert got[lag].estimate == pytest.approx(fit.coef[1], rel=1e-6)
+            assert got[lag].std_error == pytest.approx(fit.std_errors()[1], rel=1e-6)
