@@ -92,3 +92,15 @@ def test_workbook_rows_keep_blank_rows_and_dates(spark):
     assert rows == [(0, ["2025-02-28 00:00:00", "Buyers", "3696", None]),
                     (1, [None, None, None, None]),
                     (2, [None, None, None, "-1.25"])]
+
+
+def test_command_line_runs_a_query(spark):
+    import pyarrow.parquet as pq
+
+    from conftest import data_dir
+    from cyclescope.cli import QUERIES, main
+
+    assert "labelled_panel" in QUERIES and len(QUERIES) >= 60
+    out = os.path.join(tempfile.mkdtemp(), "labels")
+    assert main(["recession_labels", data_dir("sf0.001"), "--output", out]) == 0
+    assert pq.read_table(out).num_rows > 0
