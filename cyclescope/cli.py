@@ -1,6 +1,7 @@
 """Run one query from the command line and write its result.
 
-    spark-submit cyclescope/cli.py labelled_panel /data/economy --output /out/panel
+    python -m cyclescope.cli labelled_panel /data/economy --output /out/panel
+    spark-submit --py-files cyclescope.zip cyclescope/cli.py labelled_panel /data/economy
     python -m cyclescope.cli --list
 
 The session comes from the environment (spark-submit settings or a local
