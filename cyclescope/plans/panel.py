@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cyclescope.functions import as_float32, label_year, parse_date, quarter_label, round_half_even
 from cyclescope.operators.cleaning import drop_incomplete
 from cyclescope.operators.timeseries import label_recession, quarterly_mean
+from cyclescope.plans import tables as source_tables
 from cyclescope.plans.observations import current_observations
 from cyclescope.plans.tables import (
     gdp_growth_rows,
@@ -292,8 +293,7 @@ _ROLLUP_SQL = {
 
 
 def _rollups_cte() -> str:
-    from cyclescope.plans import tables as t
-
+    t = source_tables
     parts = [t.CURRENT_OBSERVATIONS_CTE, t.GDP_PARTS_CTE, t.OIL_PARTS_CTE, t.SENTIMENT_PARTS_CTE,
              t.INDEX_ROWS_CTE, t.YIELD_ROWS_CTE, t.HOUSING_ROWS_CTE]
     for name, (table, entity, measures) in _ROLLUP_SQL.items():

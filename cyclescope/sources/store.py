@@ -36,21 +36,22 @@ def default_target(spark: SparkSession, name: str, source: str) -> str:
     return f"{warehouse_dir(spark)}/cyclescope/{STORE_LAYOUT}/{tag}/{name}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS, object store), and the path."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> tuple:
     """Paths, sizes and modification times of the files of some input tables."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for name in tables:
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        fs = hpath.getFileSystem(conf)
+        fs, hpath = _file_system(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
         files = fs.listFiles(hpath, True)
         while files.hasNext():
             status = files.next()
@@ -165,9 +166,7 @@ def upsert_latest(
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
