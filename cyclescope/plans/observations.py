@@ -23,6 +23,7 @@ from cyclescope.operators.timeseries import (
     monthly_mean,
     quarterly_mean,
 )
+from cyclescope.sources.store import default_target, replace_table, write_quarantine
 from cyclescope.sources.tables import read_table
 
 # Catalog names of the nine series each area carries.
@@ -132,11 +133,13 @@ def observation_quarantine_report(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def observations_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed table of current observations of every catalogued series."""
-    return load_current(spark, data_dir).select(
-        "series_id", "name", "area_id", "date", "value"
-    )
+def observations_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Job: write the typed table of current observations of every catalogued series,
+    keyed by (series_id, date), and quarantine uncatalogued series and bad dates."""
+    target = target or default_target(spark, "observations_typed", data_dir)
+    write_quarantine(observation_quarantine_report(spark, data_dir), f"{target}_quarantine")
+    rows = load_current(spark, data_dir).select("series_id", "name", "area_id", "date", "value")
+    return replace_table(rows, target, key=["series_id", "date"])
 
 
 def value_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

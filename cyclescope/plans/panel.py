@@ -205,7 +205,12 @@ def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_merged_panel(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Job: write the merged area panel keyed by (area_id, quarter)."""
+    """Job: write the merged area panel keyed by (area_id, quarter).
+
+    Annual growth and housing are never joined in, 2025 is filtered out and the
+    measures are rounded inside the one plan, so the stored table is written once
+    in its final form rather than altered after loading.
+    """
     target = target or default_target(spark, "quarterly_merged_economic_data", data_dir)
     return replace_table(merged_panel(spark, data_dir), target, key=["area_id", "quarter"])
 

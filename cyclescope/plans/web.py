@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclescope.functions import SIGNED_NUMBER_PATTERN, parse_date, to_number
 from cyclescope.sources.html import html_table_rows as extract_rows
+from cyclescope.sources.store import default_target, replace_table, stage, write_quarantine
 from cyclescope.sources.tables import read_table
 from cyclescope.plans.tables import Cleaned
 
@@ -39,9 +40,14 @@ def observation_rows(rows: DataFrame) -> Cleaned:
     return Cleaned(good, bad)
 
 
-def html_series_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date and value rows of each page's data table (rejects are reported apart)."""
-    return observation_rows(html_table_rows(spark, data_dir)).rows
+def html_series_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Job: date and value rows of each page's data table; rows with an unreadable date
+    or a non-numeric value are written to a report with the reason instead."""
+    target = target or default_target(spark, "html_series", data_dir)
+    rows = stage(html_table_rows(spark, data_dir))
+    cleaned = observation_rows(rows)
+    write_quarantine(cleaned.rejects, f"{target}_rejects")
+    return replace_table(cleaned.rows, target, key=["page_id", "row_idx"])
 
 
 def html_series_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from cyclescope.plans import observations, panel, recession, reports, tables, we
 from cyclescope.plans.study import per_area_logit_inference
 
 PURE_JVM = {
-    "observations_ingest": observations.observations_ingest,
+    "current_observations": observations.load_current,
     "series_month_end_last": observations.series_month_end_last,
     "series_alignment_wide": observations.series_alignment_wide,
     "lagged_values": observations.lagged_values,
