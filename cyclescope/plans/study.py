@@ -211,7 +211,7 @@ INFERENCE_SCHEMA = (
 
 def logit_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpenalised logit of the label on each predictor set, with coefficient inference."""
-    study = build_study(spark, data_dir, ridge=False)
+    study = build_study(spark, data_dir)
     rows = [r for fit in study.full_fits.values() for r in _inference_rows(fit)]
     return spark.createDataFrame(rows, INFERENCE_SCHEMA)
 
@@ -236,15 +236,15 @@ FIT_STATS_SCHEMA = (
 
 def logit_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihoods, pseudo R-squared, likelihood-ratio p-value and AIC per model."""
-    study = build_study(spark, data_dir, ridge=False)
+    study = build_study(spark, data_dir)
     return spark.createDataFrame([_fit_statistics(f) for f in study.full_fits.values()],
                                  FIT_STATS_SCHEMA)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeatable 70/30 split of the labelled panel that keeps class shares."""
-    panel = stage(labelled_panel(spark, data_dir))
-    return split_panel(panel).select("area_id", "quarter", LABEL, "split")
+    """Repeatable 70/30 split of the labelled panel that keeps class shares: the split
+    the held-out evaluation of the study uses."""
+    return build_study(spark, data_dir).split.select("area_id", "quarter", LABEL, "split")
 
 
 def ridge_logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
