@@ -157,8 +157,13 @@ def _attach(spine: DataFrame, wide: DataFrame, prefix: str, columns: dict[str, s
     """Left-join a rollup onto the area spine via entity = prefix + area_id."""
     if prefix:
         wide = wide.where(F.col("entity").startswith(prefix))
+        area = F.substring(F.col("entity"), len(prefix) + 1, 1 << 20)
+    else:
+        # A plain rename keeps the rollup's partitioning on (entity, quarter), so
+        # the join needs no new exchange for this side.
+        area = F.col("entity")
     right = wide.select(
-        F.substring(F.col("entity"), len(prefix) + 1, 1 << 20).alias("area_id"),
+        area.alias("area_id"),
         "quarter",
         *[F.col(src).alias(dst) for src, dst in columns.items()],
     )
