@@ -24,7 +24,7 @@ TRAINING_ROWS = 20_000
 #: Bits of a feature's number, and bytes in the beginning of a word.
 FEATURE_BITS, STEM_BYTES = 20, 5
 #: Passes over the training rows, learning rate, and weights of the penalties.
-PASSES, RATE, SPARSITY, SHRINKAGE, FAIRNESS = 4, 0.5, 1.0, 1.0, 1.0
+PASSES, RATE, SPARSITY, SHRINKAGE, FAIRNESS = 6, 1.0, 8.0, 0.1, 1.0
 
 #: Names of groups, by language and kind. Within a line any may replace any other.
 IDENTITY_TERMS = (
