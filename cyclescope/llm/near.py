@@ -163,7 +163,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     tasks = stored(sized.join(blocks, "root").select(
         "doc_id", "root", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with")
     ).select("doc_id", "root", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")), "tasks")
-    links = docs.join(tasks, "doc_id").groupBy("root", "a", "b").applyInArrow(
+    # At scale these rows are far too many to broadcast, so smaller tables go the same way.
+    links = docs.join(tasks.hint("merge"), "doc_id").groupBy("root", "a", "b").applyInArrow(
         _links, "node bigint, other bigint")
     roots = stored(components(links), "roots")
 
