@@ -200,7 +200,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .where("a < b").select("anchor"))
     stretches = stored(entries.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("low", "high")).alias("stretches")), "stretches")
-    texts = stored(docs.join(stretches.select("doc_id"), "doc_id"), "texts").join(stretches, "doc_id")
+    texts = stored(docs.join(stretches.select("doc_id").hint("merge"), "doc_id"), "texts").join(stretches, "doc_id")
 
     # The smallest doc_id with a window owns it; a document loses the windows it doesn't own.
     owners = (

@@ -38,7 +38,9 @@ class Encoder:
         self.ids = np.empty(0, self.kind)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's results are many times larger than the ids, so few are alive at a time.
+        return [x.ids for at in range(0, len(texts), 10_000)
+                for x in self.tokenizer.encode_batch_fast(texts[at:at + 10_000], add_special_tokens=False)]
 
     def _learn(self, names: np.ndarray, texts: list[str]) -> None:
         ids = self._encode(texts)
