@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text accepted as a number: optional minus, digits, optional fraction.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# Text accepted as a number: optional minus, digits, optional fraction. The end is
+# \z, since $ would also match before a final newline.
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Same, but a leading plus sign is also accepted (web tables).
-SIGNED_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+SIGNED_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Date formats of landed series observations, tried in this order.
 OBSERVATION_DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy")
@@ -54,7 +55,7 @@ def format_regex(fmt: str) -> str:
         else:
             out.append(re.escape(fmt[i]))
             i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def to_number(c: Column | str, pattern: str = NUMBER_PATTERN) -> Column:

@@ -132,20 +132,18 @@ def roc_auc_binned(
     score: str = "score",
     label: str = "label",
 ) -> DataFrame:
-    """Approximate AUC from scores grouped into ``bins`` equal-width bins per model.
+    """Approximate AUC from scores grouped into at most ``bins`` bins per model.
 
-    Bins span each model's own score range, and rows in one bin count as tied.
-    With at most ``bins`` groups per model, the running sum over them is small
-    and needs no sorting of the scores themselves.
+    The bins' edges are approximate quantiles, so every bin holds about the same
+    number of rows however the scores cluster, and rows in one bin count as tied.
+    The running sum over the bins is small and needs no sorting of the scores.
     """
     valid = scored.where(F.col(score).isNotNull())
-    span = valid.groupBy("model").agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    binned = valid.join(span, "model").withColumn(
-        "_bin",
-        F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins),
-                                  F.lit(bins - 1))).otherwise(F.lit(0)).cast("int"),
-    )
+    shares = [i / bins for i in range(1, bins)]
+    edges = valid.groupBy("model").agg(
+        F.array_distinct(F.percentile_approx(score, shares, 10 * bins)).alias("_edges"))
+    binned = valid.join(edges, "model").withColumn(
+        "_bin", F.size(F.filter("_edges", lambda edge: edge < F.col(score))))
     steps = binned.groupBy("model", "_bin").agg(
         F.count_if(F.col(label) == 1).alias("tp"),
         F.count_if(F.col(label) == 0).alias("fp"),

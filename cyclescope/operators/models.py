@@ -128,15 +128,19 @@ class _Newton:
             grad = c * g - pen @ self.accepted
             info = c * h + pen
         self.accepted_stats = (g, h, ll)
+        # Every coefficient in units of its own standard error, so that neither the
+        # solution nor the stopping rule depends on the units of the predictors.
+        unit = np.sqrt(np.diag(info))
         try:
-            step = np.linalg.solve(info, grad)
+            step = np.linalg.solve(info / np.outer(unit, unit), grad / unit)
         except np.linalg.LinAlgError:
+            step = np.full(self.k, np.nan)
+        if not np.all(np.isfinite(step)):
             self.done, self.status = True, "singular information matrix"
             return
-        if not np.all(np.isfinite(step)) or np.linalg.cond(info) > 1e14:
-            self.done, self.status = True, "singular information matrix"
-            return
-        if np.max(np.abs(step)) <= self.tol * (1 + np.max(np.abs(self.accepted))):
+        small = np.max(np.abs(step)) <= self.tol * (1 + np.max(np.abs(self.accepted * unit)))
+        step = step / unit
+        if small:
             self.done, self.converged, self.status = True, True, "converged"
             return
         self.iterations += 1
@@ -152,8 +156,12 @@ def _finish(spec_name: str, terms: list[str], state: _Newton, n: int, pos: int)
         return fit
     g, h, ll = state.accepted_stats
     if state.penalty == 0.0:
+        unit = np.sqrt(np.diag(h))
+        scaled = h / np.outer(unit, unit)
         try:
-            cov = np.linalg.inv(h)
+            if np.linalg.matrix_rank(scaled, hermitian=True) < len(unit):
+                raise np.linalg.LinAlgError
+            cov = np.linalg.inv(scaled) / np.outer(unit, unit)
         except np.linalg.LinAlgError:
             fit.status = "singular information matrix"
             return fit

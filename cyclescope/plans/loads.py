@@ -7,7 +7,6 @@ as it was, which is what makes a job that stopped halfway safe to start again.
 
 from __future__ import annotations
 
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from cyclescope.sources.store import (
     stage,
     upsert_latest,
     write_quarantine,
+    write_quarantine_parts,
 )
 from cyclescope.sources.jdbc import jdbc_bulk_load, jdbc_scan, jdbc_table_replace
 from cyclescope.sources.tables import read_table
@@ -62,8 +62,8 @@ def roster_lines(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[null_if_blank(c).alias(c) for c in ("last_name", "first_name", "ssn", "gpa")],
     )
     gpa_text = F.trim("gpa")
-    # Round half up on the exact decimal text, not on a binary double.
-    gpa = F.round(gpa_text.try_cast("decimal(38,10)"), 2)
+    # The cast rounds half up, once, on the exact decimal text and not on a binary double.
+    gpa = gpa_text.try_cast("decimal(38,2)")
     numeric = gpa_text.rlike(NUMBER_PATTERN)
     reason = (
         F.when(F.length("last_name") > NAME_MAX, F.lit("last_name too long"))
@@ -172,15 +172,16 @@ VINTAGE_ORDER = ["realtime_start", "landed_at", "value_text"]
 
 
 def merge_observation_batch(
-    spark: SparkSession, target: str, batch: DataFrame, batch_id: str
+    spark: SparkSession, target: str, batch: DataFrame
 ) -> DataFrame:
     """Upsert one batch of landed rows: a stored key changes only for a later vintage.
 
-    The batch's rejected rows replace that batch's part of the quarantine, so a
-    rerun of the batch leaves both the table and the quarantine unchanged.
+    A batch holds whole landing days. The quarantine has a part for each day, which
+    the day's rejects replace, so it stays exact however days are grouped into
+    batches and however often they are merged.
     """
     rows, rejects = vintage_rows(batch)
-    rejects.write.mode("overwrite").parquet(f"{target}_quarantine/batch={batch_id}")
+    write_quarantine_parts(rejects.withColumn("landed_day", F.to_date("landed_at")), f"{target}_quarantine", "landed_day")
     stored = upsert_latest(spark, target, rows, VINTAGE_KEY, VINTAGE_ORDER, partition=PARTITION)
     return stored.select(*VINTAGE_COLUMNS)
 
@@ -205,7 +206,7 @@ def observation_latest_vintage_merge(
         first = F.date_add(F.lit(lo), start)
         last = F.date_add(F.lit(lo), start + step)
         batch = obs.where((F.col("_day") >= first) & (F.col("_day") < last)).drop("_day")
-        out = merge_observation_batch(spark, target, batch, f"{lo + timedelta(days=start)}")
+        out = merge_observation_batch(spark, target, batch)
     return out
 
 
@@ -257,7 +258,8 @@ def quotes_incremental_append(
             break
         batch = quotes.join(pending, "file_name", "left_semi")
         cleaned = index_close_rows(batch)
-        write_quarantine(cleaned.rejects, f"{target}_quarantine")
+        # Each file is loaded once, so each has its own part of the quarantine.
+        write_quarantine_parts(cleaned.rejects, f"{target}_quarantine", "file_name")
         append_new_keys(spark, target, cleaned.rows)
         append_rows(pending, ledger)
         if not files_per_batch:
@@ -281,7 +283,7 @@ WITH t AS (
          nullif(ssn, '') AS ssn, nullif(gpa, '') AS gpa FROM roster
 ),
 v AS (
-  SELECT *, round(TRY_CAST(trim(gpa) AS DECIMAL(38,10)), 2) AS g FROM t
+  SELECT *, TRY_CAST(trim(gpa) AS DECIMAL(38,2)) AS g FROM t
 ),
 ok AS (
   SELECT * FROM v

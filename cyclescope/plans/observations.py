@@ -150,7 +150,7 @@ def value_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(parse_date("date").isNull(), F.lit("bad date"))
         .when(F.trim(value).rlike(NUMBER_PATTERN), F.lit(None).cast("string"))
         .when(value == F.lit("."), F.lit("missing"))
-        .when(value.isNull() | (F.trim(value) == F.lit("")), F.lit("empty"))
+        .when(F.trim(value) == F.lit(""), F.lit("empty"))
         .otherwise(F.lit("not a number"))
     )
     return obs.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
@@ -297,7 +297,7 @@ VALUE_PARSE_REJECTS_SQL = f"""
 SELECT series_id, date, value, realtime_start, landed_at,
   CASE WHEN ({OBS_DATE_SQL.format(c='date')}) IS NULL THEN 'bad date'
        WHEN value = '.' THEN 'missing'
-       WHEN value IS NULL OR trim(value) = '' THEN 'empty'
+       WHEN trim(value) = '' THEN 'empty'
        ELSE 'not a number' END AS reason
 FROM observations
 WHERE ({OBS_DATE_SQL.format(c='date')}) IS NULL

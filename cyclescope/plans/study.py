@@ -41,7 +41,7 @@ from cyclescope.operators.models import (
 )
 from cyclescope.operators.ordering import ordered_positions
 from cyclescope.plans.panel import LABELLED_PANEL_CTE, labelled_panel
-from cyclescope.sources.store import input_fingerprint, stage
+from cyclescope.sources.store import default_target, input_fingerprint, stage
 
 LABEL = "recession"
 # The three predictor sets compared by the study, by name.
@@ -288,8 +288,14 @@ def roc_auc_binned(spark: SparkSession, data_dir: str, bins: int = 1000) -> Data
     return binned_auc_table(study.scored(), study.models, bins=bins)
 
 
-def recession_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per predictor set: AIC of the unpenalised fit, held-out accuracy and AUC."""
+def recession_model_comparison(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Job: per predictor set, AIC of the unpenalised fit, held-out accuracy and AUC.
+
+    The ROC points of all models are kept as one table in ``target``.
+    """
+    target = target or default_target(spark, "roc_points", data_dir)
     study = build_study(spark, data_dir)
     scored = stage(study.scored())
     stats = spark.createDataFrame(
@@ -299,6 +305,7 @@ def recession_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         "model string, predictors int, aic double, converged boolean",
     )
+    roc_points(scored, study.models).write.mode("overwrite").parquet(target)
     acc = accuracy(scored, study.models).select("model", "accuracy")
     auc = auc_table(scored, study.models)
     return stats.join(acc, "model", "left").join(auc, "model", "left").select(

@@ -62,13 +62,12 @@ def index_close_rows(quotes: DataFrame) -> Cleaned:
     """One close per symbol and UTC date: the first complete row in file, line order.
 
     Rows with a null close go first; a date text that isn't a local timestamp
-    with an offset is rejected. Later files (``*_revised.csv`` sorts after
+    with an offset is rejected, and a close too large for the table is reported. Later files (``*_revised.csv`` sorts after
     ``*_daily.csv``) never override an earlier row of the same key.
     """
     complete = quotes.where(F.col("close").isNotNull()).withColumn("_date", utc_date("date"))
-    rejects = complete.where(F.col("_date").isNull()).select(
-        *quotes.columns, F.lit("bad date").alias("reason")
-    )
+    reason = F.when(F.col("_date").isNull(), "bad date").when(out_of_range("close", 14, 6), "out of range")
+    rejects = complete.withColumn("reason", reason).where("reason IS NOT NULL").select(*quotes.columns, "reason")
     first = first_per_key(
         complete.where(F.col("_date").isNotNull()),
         ["symbol", "_date"],
@@ -96,7 +95,8 @@ def yield_rows(curves: DataFrame, short: str = "y_1mo", long: str = "y_5yr") ->
     """Short and long yields and their spread per curve and date.
 
     Rows missing either yield or the date text are dropped first; then a date not
-    in MM/dd/yyyy is rejected; then the first row per curve and date wins.
+    in MM/dd/yyyy is rejected; then the first row per curve and date wins. Yields
+    too large for the table are reported as well.
     """
     typed = curves.withColumns(
         {"_short": to_number(short), "_long": to_number(long)}
@@ -106,9 +106,10 @@ def yield_rows(curves: DataFrame, short: str = "y_1mo", long: str = "y_5yr") ->
         & F.col("date").isNotNull()
         & (F.col("date") != "")
     ).withColumn("_date", parse_date("date", ["MM/dd/yyyy"]))
-    rejects = typed.where(F.col("_date").isNull()).select(
-        *curves.columns, F.lit("bad date").alias("reason")
-    )
+    large = out_of_range("_short", 10, 6) | out_of_range("_long", 10, 6) | out_of_range(
+        F.col("_long") - F.col("_short"), 10, 6)
+    reason = F.when(F.col("_date").isNull(), "bad date").when(large, "out of range")
+    rejects = typed.withColumn("reason", reason).where("reason IS NOT NULL").select(*curves.columns, "reason")
     first = first_per_key(
         typed.where(F.col("_date").isNotNull()),
         ["curve_id", "_date"],
@@ -198,12 +199,14 @@ def annual_growth(outlook: DataFrame, economies: DataFrame) -> DataFrame:
 
 
 def gdp_growth_rows(
-    current: DataFrame, economies: DataFrame, outlook: DataFrame, with_annual: bool = True
+    current: DataFrame, economies: DataFrame, outlook: DataFrame, with_annual: bool = True,
+    missing: float | None = None,
 ) -> DataFrame:
     """Quarterly growth per area and date, with annual growth on January 1 dates.
 
     ``current`` holds current observations with catalog names (at least the
-    gdp series); without ``with_annual`` the outlook is not read at all.
+    gdp series); without ``with_annual`` the outlook is not read at all. ``missing``
+    takes the place of measures that are missing, but not of those too large to store.
     """
     gdp = current.where(F.col("name") == "gdp").select(
         "area_id", "economy_id", "date", F.col("value").alias("quarterly")
@@ -215,8 +218,8 @@ def gdp_growth_rows(
     return gdp.select(
         "area_id",
         "date",
-        as_decimal("quarterly", 10, 6).alias("gdp_pct_change_quarterly"),
-        as_decimal("annual", 10, 6).alias("gdp_pct_change_annual"),
+        as_decimal(F.coalesce("quarterly", F.lit(missing)), 10, 6).alias("gdp_pct_change_quarterly"),
+        as_decimal(F.coalesce("annual", F.lit(missing)), 10, 6).alias("gdp_pct_change_annual"),
     )
 
 
@@ -229,20 +232,23 @@ def load_current(spark: SparkSession, data_dir: str, names: list[str]) -> DataFr
     )
 
 
-def load_gdp_growth_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_gdp_growth_rows(spark: SparkSession, data_dir: str, missing: float | None = None) -> DataFrame:
     return gdp_growth_rows(
         load_current(spark, data_dir, ["gdp"]),
         read_table(spark, data_dir, "economies"),
         read_table(spark, data_dir, "outlook_wide"),
+        missing=missing,
     )
 
 
 def series_quarantine(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
-    """Rows of the named catalog series whose date doesn't read."""
+    """Rows of the named catalog series whose date doesn't read, or whose value is too
+    large for the DECIMAL(10,6) that their tables store."""
     catalog = read_table(spark, data_dir, "series_catalog")
     wanted = catalog.where(F.col("name").isin(names)).select("series_id")
     obs = read_table(spark, data_dir, "observations").join(wanted, "series_id", "left_semi")
-    return observation_quarantine(obs, catalog)
+    large = obs.where(parse_date("date").isNotNull() & out_of_range(to_number("value"), 10, 6))
+    return observation_quarantine(obs, catalog).unionByName(large.withColumn("reason", F.lit("out of range")))
 
 
 def gdp_growth_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -254,13 +260,7 @@ def gdp_growth_table(spark: SparkSession, data_dir: str, target: str | None = No
 
 def gdp_growth_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth table with every missing measure filled with zero (never carried forward)."""
-    zero = F.lit(0).cast("decimal(10,6)")
-    return load_gdp_growth_rows(spark, data_dir).select(
-        "area_id",
-        "date",
-        F.coalesce("gdp_pct_change_quarterly", zero).alias("gdp_pct_change_quarterly"),
-        F.coalesce("gdp_pct_change_annual", zero).alias("gdp_pct_change_annual"),
-    )
+    return load_gdp_growth_rows(spark, data_dir, missing=0.0)
 
 
 # --- housing workbooks ------------------------------------------------------------
@@ -282,7 +282,7 @@ def housing_rows(grid: DataFrame) -> Cleaned:
     """
     sheet = grid.where(F.col("sheet") == HOUSING_SHEET)
     cell0, cell1 = F.get(F.col("cells"), 0), F.get(F.col("cells"), 1)
-    date_shape = format_regex("yyyy-MM-dd")[:-1] + "( 00:00:00)?$"
+    date_shape = format_regex("yyyy-MM-dd").removesuffix(r"\z") + r"( 00:00:00)?\z"
     anchors = sheet.where(cell0.isNotNull() & (cell1 == HOUSING_MARKER)).select(
         "file_name",
         "sheet",
@@ -305,6 +305,7 @@ def housing_rows(grid: DataFrame) -> Cleaned:
         .when(F.col("_row_found").isNull(), F.lit("value row absent"))
         .when(F.col("value_text").isNull(), F.lit("value row empty"))
         .when(F.col("value").isNull(), F.lit("value not a number"))
+        .when(out_of_range("value", 10, 6), F.lit("value out of range"))
     )
     rejects = paired.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "file_name", "sheet", "row_idx", "date_text", "value_text", "reason"
@@ -368,15 +369,15 @@ def sentiment_table(spark: SparkSession, data_dir: str, target: str | None = Non
 def oil_months(current: DataFrame, since: str = OIL_SINCE) -> Cleaned:
     """Monthly mean oil price per area at month end: each date counted once.
 
-    A mean too large for the stored DECIMAL(10,6) is stored as null and the
+    A mean too large for the stored DECIMAL(18,6) is stored as null and the
     month is reported with the mean it had.
     """
     cur = current.where(F.col("name") == "oil").select("area_id", "date", "value")
     monthly = monthly_mean(cur, "date", ["value"], keys=["area_id"]).where(
         F.col("date") >= F.lit(since).cast("date")
     )
-    rows = monthly.select("area_id", "date", as_decimal("value", 10, 6).alias("oil"))
-    rejects = monthly.where(out_of_range("value", 10, 6)).select(
+    rows = monthly.select("area_id", "date", as_decimal("value", 18, 6).alias("oil"))
+    rejects = monthly.where(out_of_range("value", 18, 6)).select(
         "area_id", "date", F.col("value").alias("mean"), F.lit("out of range").alias("reason")
     )
     return Cleaned(rows, rejects)
@@ -513,7 +514,7 @@ FROM cur WHERE name = 'consumer_sentiment' AND date >= DATE '1978-01-01'"""
 
 OIL_PARTS_CTE = """
 oil_rows AS (
-  SELECT area_id, date, TRY_CAST(round(oil, 6) AS DECIMAL(10,6)) AS oil FROM (
+  SELECT area_id, date, TRY_CAST(round(oil, 6) AS DECIMAL(18,6)) AS oil FROM (
     SELECT area_id, last_day(date) AS date, avg(value) AS oil FROM cur WHERE name = 'oil' GROUP BY ALL
   ) WHERE date >= DATE '1986-01-01'
 )"""

@@ -98,6 +98,11 @@ def write_quarantine(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("overwrite").parquet(path)
 
 
+def write_quarantine_parts(rejects: DataFrame, path: str, part: str) -> None:
+    """Replace the quarantine of the parts (files, days) that ``rejects`` holds, and keep all others."""
+    rejects.write.mode("overwrite").partitionBy(part).option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Create an empty typed table only if absent; existing rows are kept."""
     if not path_exists(spark, path):

@@ -76,12 +76,12 @@ def test_merge_batch_rerun_changes_nothing(spark):
     obs = spark.read.parquet(os.path.join(src, "observations.parquet"))
     early = obs.where(F.col("landed_at") < F.lit("2015-01-01").cast("timestamp_ntz"))
     late = obs.where(F.col("landed_at") >= F.lit("2015-01-01").cast("timestamp_ntz"))
-    loads.merge_observation_batch(spark, target, early, "a")
-    first = loads.merge_observation_batch(spark, target, late, "b")
+    loads.merge_observation_batch(spark, target, early)
+    first = loads.merge_observation_batch(spark, target, late)
     snapshot = _rows(first, ["series_id", "date"])
     # Replaying both batches, in any order, leaves the table as it was.
-    loads.merge_observation_batch(spark, target, late, "b")
-    again = loads.merge_observation_batch(spark, target, early, "a")
+    loads.merge_observation_batch(spark, target, late)
+    again = loads.merge_observation_batch(spark, target, early)
     assert _rows(again, ["series_id", "date"]) == snapshot
     assert_same_rows(again, src, loads.OBSERVATION_LATEST_VINTAGE_MERGE_SQL)
 
