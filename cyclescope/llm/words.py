@@ -21,7 +21,7 @@ _STEP = 0x9E3779B97F4A7C15
 #: Bytes looked at together; bounds the temporary arrays, not the texts.
 _SPAN = 1 << 17
 #: Rows are handed on in groups of about this many bytes of text.
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
 
 
 class Splitter(NamedTuple):
