@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclescope.llm.stored import stored
+from cyclescope.llm.stored import map_texts, stored
 from cyclescope.llm.words import LETTER_WORDS, read_words, text_parts
 from cyclescope.sources.tables import read_table
 
@@ -109,7 +109,7 @@ class Benchmark:
         return suffix, place, reach
 
 
-def _searcher(benchmark, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _searcher(benchmark) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items: Benchmark = benchmark.value
         for part in text_parts(batches):
@@ -130,8 +130,8 @@ def _searcher(benchmark, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Ite
                  pa.array(place[order]), pa.array(items.length[suffix[order]]), pa.array(reach[order])],
                 names=["item_id", "place", "window", "reach"])
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.nulls(part.num_rows, pa.string()) if last else part["text"],
-                 pa.array(size), pa.ListArray.from_arrays(pa.array(cut), found), part["earlier"]],
+                [part["doc_id"], part["text"], pa.array(size),
+                 pa.ListArray.from_arrays(pa.array(cut), found), part["earlier"]],
                 names=["doc_id", "text", "n_words", "matches", "earlier"])
     return search
 
@@ -142,9 +142,9 @@ _MATCHES = "array<struct<item_id: string, place: bigint, window: bigint, reach:
 def _summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hits, items, digests, longest = [], [], [], []
-        for matches in batch["matches"]:
-            rows = matches.values
-            if rows is None or not len(rows):
+        for lists in zip(batch["matches"], batch["earlier"]):
+            rows = pa.concat_arrays([x.values for x in lists if x.is_valid])
+            if not len(rows):
                 hits.append(0), items.append([]), longest.append(0)
             else:
                 place, window, reach = (np.array(rows.field(k)) for k in ("place", "window", "reach"))
@@ -189,15 +189,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         items = spark.sparkContext.broadcast(
             Benchmark([r.item_id for r in rows], pa.array([r.text for r in rows], pa.string())))
-        found = found.mapInArrow(
-            _searcher(items, block + 1 == blocks), f"doc_id bigint, text string, n_words bigint, matches {_MATCHES}, earlier {_MATCHES}")
+        search = _searcher(items)
         if block + 1 < blocks:
-            found = stored(found.select("doc_id", "text", F.concat(
+            found = stored(map_texts(
+                found, search, f"doc_id bigint, text string, n_words bigint, matches {_MATCHES}, earlier {_MATCHES}"
+            ).select("doc_id", "text", F.concat(
                 "matches", F.coalesce("earlier", F.array().cast(_MATCHES))).alias("earlier")), "matches")
-    return found.select("doc_id", "n_words", F.concat(
-        "matches", F.coalesce("earlier", F.array().cast(_MATCHES))).alias("matches")).mapInArrow(
-        _summary, "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
-                  "contaminated boolean, item_ids array<string>, longest_match bigint")
+    return map_texts(
+        found, lambda batches: _summary(search(batches)),
+        "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
+        "contaminated boolean, item_ids array<string>, longest_match bigint")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclescope.llm.components import components
-from cyclescope.llm.stored import stored
+from cyclescope.llm.stored import map_texts, stored
 from cyclescope.llm.words import FOLDED_WORDS, mix, read_words, text_parts, windows
 from cyclescope.sources.tables import read_table
 
@@ -28,7 +28,7 @@ PERCENT = 75
 #: Shingles retained in a sketch.
 RETAINED = 32
 #: Documents and shingles that one comparison task holds of each of its two blocks.
-BLOCK_ROWS, BLOCK_SHINGLES = 1000, 2_000_000
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 500_000
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
 
@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     compared block by block.
     """
     docs = docs.select("doc_id", "text")
-    found = stored(docs.mapInArrow(_sketches, _SKETCHES), "sketches")
+    found = stored(map_texts(docs, _sketches, _SKETCHES), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     classes = stored(found.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first_id")), "classes")
     ours = found.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")

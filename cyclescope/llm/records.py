@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclescope.llm.stored import stored
+from cyclescope.llm.stored import map_texts, stored
 from cyclescope.llm.tokens import encoder
 from cyclescope.llm.words import text_parts
 from cyclescope.sources.tables import read_table, scratch_dir
@@ -111,9 +111,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame:
     empty table gives no rows. ``tokenizer`` is the path of a tokenizer file that
     every executor can read.
     """
-    rows = stored(
-        docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        .mapInArrow(_writer(folder, tokenizer), _INDEX), "offsets")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    rows = stored(map_texts(ordered, _writer(folder, tokenizer), _INDEX), "offsets")
     files = rows.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("tokens"))
     before = files.select("file", (F.sum("tokens").over(
         Window.orderBy(F.col("first_id").asc_nulls_first())) - F.col("tokens")).alias("before"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclescope.llm.stored import stored
+from cyclescope.llm.stored import map_texts, stored
 from cyclescope.llm.words import PLAIN_WORDS, Words, column_bytes, mix, read_words, text_parts, windows
 from cyclescope.sources.tables import read_table
 
@@ -191,7 +191,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     whole, whatever their number, and only the first takes part in the search.
     """
     docs = docs.select("doc_id", "text")
-    parsed = stored(docs.mapInArrow(_parsed, _PARSED), "parsed")
+    parsed = stored(map_texts(docs, _parsed, _PARSED), "parsed")
     firsts = stored(parsed.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id")), "firsts")
     entries = (
         parsed.where(F.size("anchors") > 0).join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id")
@@ -204,10 +204,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     # The smallest doc_id with a window owns it; a document loses the windows it doesn't own.
     owners = (
-        texts.mapInArrow(_window_names, "doc_id bigint, name bigint, check int")
+        map_texts(texts, _window_names, "doc_id bigint, name bigint, check int")
         .groupBy("name", "check").agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id").agg(F.collect_list("name").alias("own")))
-    cut = texts.join(owners, "doc_id", "left").mapInArrow(_removed, "doc_id bigint, gone bigint, rest string")
+    cut = map_texts(texts.join(owners, "doc_id", "left"), _removed, "doc_id bigint, gone bigint, rest string")
 
     copy = (F.col("first_id") < F.col("doc_id")) & (F.col("n_words") >= WINDOW)
     return parsed.drop("anchors").join(firsts, "words_sha256").join(stored(cut, "cut"), "doc_id", "left").select(

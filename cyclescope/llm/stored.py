@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cyclescope.sources.tables import scratch_dir
 
+#: Bytes that go to a Python task at a time. Spark's own bound counts rows, of any length.
+BATCH_BYTES = 8 << 20
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` once as Parquet and read them back.
@@ -18,3 +24,12 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(spark, name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def map_texts(
+    docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts. Sets the session's bytes per Arrow batch to
+    ``BATCH_BYTES``, so that long texts don't add up in memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return docs.mapInArrow(function, schema)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclescope.llm.stored import map_texts
 from cyclescope.llm.tokens import encoder
 from cyclescope.llm.words import text_parts
 
@@ -55,8 +56,8 @@ def commit_changes(changes: DataFrame, path: str, batch: int, tokenizer: str) ->
         return False
     sign = F.coalesce(*[F.when(F.col("change_type") == kind, F.lit(x)) for kind, x in SIGNS.items()])
     attempt = uuid.uuid4().hex
-    (changes.select("source", "lang", sign.alias("sign"), "text").where("sign IS NOT NULL")
-     .mapInArrow(_counter(tokenizer), "source string, lang string, sign int, tokens bigint")
+    signed = changes.select("source", "lang", sign.alias("sign"), "text").where("sign IS NOT NULL")
+    (map_texts(signed, _counter(tokenizer), "source string, lang string, sign int, tokens bigint")
      .groupBy("source", "lang").agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
      .withColumn("tokenizer", F.lit(os.path.basename(tokenizer)))
      .write.parquet(f"{path.rstrip('/')}/sums/attempt={attempt}"))

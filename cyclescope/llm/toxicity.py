@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclescope.llm.stored import stored
+from cyclescope.llm.stored import map_texts, stored
 from cyclescope.llm.words import LETTER_WORDS, Words, column_bytes, mix, read_words, text_parts
 from cyclescope.sources.tables import read_table
 
@@ -152,10 +152,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> D
     drawn = stored(
         labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "labels")
-    examples = labelled.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text").mapInArrow(
-        _examples, "toxic int, features array<int>, swapped array<int>").toArrow()
+    examples = map_texts(
+        labelled.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text"), _examples, "toxic int, features array<int>, swapped array<int>").toArrow()
     weights = docs.sparkSession.sparkContext.broadcast(fit(examples))
-    return docs.select("doc_id", "text").mapInArrow(_scorer(weights), "doc_id bigint, score double").select(
+    return map_texts(docs.select("doc_id", "text"), _scorer(weights), "doc_id bigint, score double").select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
