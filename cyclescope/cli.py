@@ -43,6 +43,7 @@ QUERIES = {
     "quarterly_rollup_tables": panel.quarterly_rollup_tables,
     "quarterly_merged_panel": panel.quarterly_merged_panel,
     "labelled_panel": panel.labelled_panel,
+    "merged_table_edit_log": panel.merged_table_edit_log,
     "panel_missing_measures": panel.panel_missing_measures,
     "panel_quarterly_changes": panel.panel_quarterly_changes,
     "recession_labels": recession.recession_labels,
@@ -52,6 +53,8 @@ QUERIES = {
     "spread_before_recessions": recession.spread_before_recessions,
     "inverted_quarters": recession.inverted_quarters,
     "recession_lead_signal": recession.recession_lead_signal,
+    "tenor_pair_comparison": recession.tenor_pair_comparison,
+    "spread_threshold_signal": recession.spread_threshold_signal,
     "logit_inference": study.logit_inference,
     "logit_fit_statistics": study.logit_fit_statistics,
     "stratified_split": study.stratified_split,

@@ -1,10 +1,10 @@
 """Quarterly rollups of the six cleaned tables, the merged area panel and the
 model-ready labelled panel.
 
-The whole stage is one Catalyst plan per output: six branches of scan, filter,
-partial aggregate, exchange and final aggregate, then left joins onto the
-index spine. Rollups are keyed (entity, quarter), so every join is on a key
-that the aggregate already made unique.
+The merged panel is one Catalyst plan: index closes, yields and observations are
+each scanned and aggregated once, then joined onto the index spine. Rollups are
+keyed (entity, quarter), so every join is on a key that the aggregate already
+made unique.
 """
 
 from __future__ import annotations
@@ -13,12 +13,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from cyclescope.functions import as_float32, label_year, parse_date, quarter_label, round_half_even
+from pyspark.sql.types import FloatType, StringType, StructField, StructType
+
+from cyclescope.functions import (
+    as_decimal,
+    as_float32,
+    label_year,
+    month_end,
+    parse_date,
+    quarter_label,
+    round_half_even,
+)
 from cyclescope.operators.cleaning import drop_incomplete
 from cyclescope.operators.timeseries import label_recession, quarterly_mean
 from cyclescope.plans import tables as source_tables
-from cyclescope.plans.observations import current_observations
+from cyclescope.plans.observations import load_current
 from cyclescope.plans.tables import (
     gdp_growth_rows,
     housing_rows,
@@ -27,7 +36,15 @@ from cyclescope.plans.tables import (
     sentiment_rows,
     yield_rows,
 )
-from cyclescope.sources.store import default_target, replace_table, stage
+from cyclescope.sources.store import (
+    default_target,
+    replace_table,
+    stage,
+    table_delete_where,
+    table_drop_columns,
+    table_materialize,
+    table_update,
+)
 from cyclescope.sources.tables import read_table
 
 # Rollups keep dates strictly after this day.
@@ -72,28 +89,19 @@ ROLLUP_SOURCES = (
 PANEL_SERIES = ["gdp", "consumer_sentiment", "oil"]
 
 
-def cleaned_sources(
-    spark: SparkSession, data_dir: str, with_annual: bool = True, staged: bool = False
-) -> dict[str, DataFrame]:
+def cleaned_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The six cleaned tables, built from the raw inputs (lazy plans).
 
-    Growth, sentiment and oil come from one current-observations plan; within
-    one query the three branches share its scan and shuffle (Spark reuses the
-    exchange). With ``staged`` that plan is materialised once, for jobs that
-    run several actions over it.
+    Growth, sentiment and oil start from the same current observations, which
+    are written once, because each table is then stored by an action of its own.
     """
-    obs = read_table(spark, data_dir, "observations")
-    catalog = read_table(spark, data_dir, "series_catalog")
-    current = current_observations(obs, catalog, PANEL_SERIES)
-    if staged:
-        current = stage(current)
+    current = stage(load_current(spark, data_dir, PANEL_SERIES))
     return {
         "index": index_close_rows(read_table(spark, data_dir, "index_quotes")).rows,
         "gdp": gdp_growth_rows(
             current,
             read_table(spark, data_dir, "economies"),
             read_table(spark, data_dir, "outlook_wide"),
-            with_annual,
         ),
         "yields": yield_rows(read_table(spark, data_dir, "yield_curves")).rows,
         "sentiment": sentiment_rows(current),
@@ -117,15 +125,31 @@ def rollup(df: DataFrame, source: RollupSource, after: str = ROLLUP_AFTER) -> Da
     )
 
 
-def rollups(
-    spark: SparkSession,
-    data_dir: str,
-    after: str = ROLLUP_AFTER,
-    with_annual: bool = True,
-    staged: bool = False,
-) -> dict[str, DataFrame]:
-    tables = cleaned_sources(spark, data_dir, with_annual, staged)
-    return {s.name: rollup(tables[s.name], s, after) for s in ROLLUP_SOURCES}
+def rollups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tables = cleaned_sources(spark, data_dir)
+    return {s.name: rollup(tables[s.name], s) for s in ROLLUP_SOURCES}
+
+
+def series_quarters(current: DataFrame, after: str = ROLLUP_AFTER) -> DataFrame:
+    """Growth, sentiment and oil per area (``entity``) and quarter, in one pass.
+
+    The same numbers as the three separate rollups. Oil is a mean of monthly
+    means, so everything is summed up by month first; growth and sentiment
+    keep their sums and counts, by which every date weighs the same.
+    """
+    stored = as_decimal("value", 10, 6)
+    recent = F.col("date") > F.lit(after).cast("date")
+    aggs = [F.avg(F.when(F.col("name") == "oil", F.col("value"))).alias("oil")]
+    for name in ("gdp", "consumer_sentiment"):
+        value = F.when((F.col("name") == name) & recent, stored)
+        aggs += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_count")]
+    months = current.groupBy("area_id", month_end("date").alias("date")).agg(*aggs).where(recent)
+    mean = lambda name: as_float32(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")))
+    return months.groupBy(F.col("area_id").alias("entity"), quarter_label("date").alias("quarter")).agg(
+        mean("gdp").alias("gdp_pct_change_quarterly"),
+        mean("consumer_sentiment").alias("consumer_sentiment"),
+        as_float32(F.avg(as_decimal("oil", 18, 6))).alias("oil"),
+    )
 
 
 def rollups_long(wide: dict[str, DataFrame]) -> DataFrame:
@@ -148,7 +172,7 @@ def quarterly_rollup_tables(
     target = target or default_target(spark, "quarterly", data_dir)
     stored = {
         s.name: replace_table(wide, f"{target}_{s.name}", key=["entity", "quarter"])
-        for s, wide in zip(ROLLUP_SOURCES, rollups(spark, data_dir, staged=True).values())
+        for s, wide in zip(ROLLUP_SOURCES, rollups(spark, data_dir).values())
     }
     return rollups_long(stored)
 
@@ -170,43 +194,49 @@ def _attach(spine: DataFrame, wide: DataFrame, prefix: str, columns: dict[str, s
     return spine.join(right, ["area_id", "quarter"], "left")
 
 
-def merged_panel_rows(
-    wide: dict[str, DataFrame],
-    first_quarter: str = PANEL_FIRST_QUARTER,
-    excluded_year: str = PANEL_EXCLUDED_YEAR,
-) -> DataFrame:
-    """Area panel: index spine with growth, yields, sentiment and oil attached.
-
-    The spine decides which quarters exist. Measures are the FLOAT rollups
-    widened to double and rounded to two places, ties to even.
-    """
-    index = wide["index"].where(F.col("entity").startswith(INDEX_PREFIX))
-    spine = index.select(
+def index_spine(index: DataFrame, first_quarter: str = PANEL_FIRST_QUARTER) -> DataFrame:
+    """Areas and quarters of the panel: those for which the index rollup has a row."""
+    return index.where(
+        F.col("entity").startswith(INDEX_PREFIX) & (F.col("quarter") >= F.lit(first_quarter))
+    ).select(
         F.substring("entity", len(INDEX_PREFIX) + 1, 1 << 20).alias("area_id"),
         "quarter",
         F.col("close").alias("avg_sp500_close"),
-    ).where(
-        (F.col("quarter") >= F.lit(first_quarter))
-        & (label_year("quarter") != F.lit(excluded_year))
     )
-    panel = _attach(spine, wide["gdp"], "", {"gdp_pct_change_quarterly": "gdp_pct_change_quarterly"})
-    panel = _attach(panel, wide["yields"], CURVE_PREFIX, {
-        "yield_1mo": "avg_yield_1mo",
-        "yield_5yr": "avg_yield_5yr",
-        "yield_spread": "avg_yield_spread",
+
+
+YIELD_MEASURES = {
+    "yield_1mo": "avg_yield_1mo",
+    "yield_5yr": "avg_yield_5yr",
+    "yield_spread": "avg_yield_spread",
+}
+
+
+def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area panel: index spine with growth, yields, sentiment and oil attached.
+
+    Measures are the FLOAT rollups widened to double and rounded to two places,
+    ties to even. Annual growth and housing aren't part of it and aren't read.
+    """
+    index, yields = (
+        rollup(cleaned(read_table(spark, data_dir, table)).rows, source)
+        for cleaned, table, source in (
+            (index_close_rows, "index_quotes", ROLLUP_SOURCES[0]),
+            (yield_rows, "yield_curves", ROLLUP_SOURCES[2]),
+        )
+    )
+    spine = index_spine(index).where(label_year("quarter") != F.lit(PANEL_EXCLUDED_YEAR))
+    panel = _attach(spine, series_quarters(load_current(spark, data_dir, PANEL_SERIES)), "", {
+        "gdp_pct_change_quarterly": "gdp_pct_change_quarterly",
+        "consumer_sentiment": "avg_consumer_sentiment",
+        "oil": "avg_oil",
     })
-    panel = _attach(panel, wide["sentiment"], "", {"consumer_sentiment": "avg_consumer_sentiment"})
-    panel = _attach(panel, wide["oil"], "", {"oil": "avg_oil"})
+    panel = _attach(panel, yields, CURVE_PREFIX, YIELD_MEASURES)
     return panel.select(
         "area_id", "quarter", *[round_half_even(m, 2).alias(m) for m in PANEL_MEASURES]
     )
 
 
-def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The panel carries no annual growth, so the outlook report is not read.
-    return merged_panel_rows(rollups(spark, data_dir, with_annual=False))
-
-
 def quarterly_merged_panel(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -220,6 +250,60 @@ def quarterly_merged_panel(
     return replace_table(merged_panel(spark, data_dir), target, key=["area_id", "quarter"])
 
 
+# Measures that the full merged table has and the panel doesn't.
+TRIMMED_MEASURES = ("gdp_pct_change_annual", "sb_percentage_difference")
+
+
+def full_merged_rows(wide: dict[str, DataFrame]) -> DataFrame:
+    """All nine unrounded measures per area and quarter, the panel's excluded year included.
+
+    An area's housing figures come from the workbook named after it.
+    """
+    full = _attach(index_spine(wide["index"]), wide["gdp"], "", {
+        m: m for m in ("gdp_pct_change_quarterly", "gdp_pct_change_annual")})
+    full = _attach(full, wide["yields"], CURVE_PREFIX, YIELD_MEASURES)
+    full = _attach(full, wide["sentiment"], "", {"consumer_sentiment": "avg_consumer_sentiment"})
+    full = _attach(full, wide["oil"], "", {"oil": "avg_oil"})
+    workbook = F.concat(F.lit("market_balance_"), F.lower("area_id"), F.lit(".xlsx"))
+    full = full.withColumn("entity", workbook).join(wide["housing"], ["entity", "quarter"], "left")
+    return full.select("area_id", "quarter", *PANEL_MEASURES, *TRIMMED_MEASURES)
+
+
+def merged_table_edit_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Job: store the full merged table, trim it to the panel, and log the edits per area.
+
+    Columns are dropped, a year is deleted and measures are rounded one after the
+    other; each edit writes a table of its own beside ``target``, which holds the
+    last one, so every state can be looked at afterwards. The log counts an area's
+    rows at the start and the end, non-null values in the dropped columns, deleted
+    rows, and values that rounding changed.
+    """
+    target = target or default_target(spark, "merged_edits", data_dir)
+    key = ["area_id", "quarter"]
+    measures = [*PANEL_MEASURES, *TRIMMED_MEASURES]
+    schema = StructType([StructField(k, StringType()) for k in key]
+                        + [StructField(m, FloatType()) for m in measures])
+    full = table_materialize(full_merged_rows(rollups(spark, data_dir)), f"{target}_full", schema, key)
+    table_drop_columns(spark, f"{target}_full", TRIMMED_MEASURES, f"{target}_trimmed")
+    kept = table_delete_where(spark, f"{target}_trimmed",
+                              label_year("quarter") == F.lit(PANEL_EXCLUDED_YEAR), f"{target}_kept")
+    final = table_update(spark, f"{target}_kept",
+                         {m: as_float32(round_half_even(m, 2)) for m in PANEL_MEASURES}, target)
+
+    changed = sum((F.coalesce(F.col(f"kept.{m}") != F.col(f"final.{m}"), F.lit(False)).cast("bigint")
+                   for m in PANEL_MEASURES), F.lit(0))
+    after = kept.alias("kept").join(final.alias("final"), key).groupBy("area_id").agg(
+        F.count(F.lit(1)).alias("rows_after"), F.sum(changed).alias("values_rounded"))
+    before = full.groupBy("area_id").agg(
+        F.count(F.lit(1)).alias("rows_before"),
+        F.count("gdp_pct_change_annual").alias("annual_dropped"),
+        F.count("sb_percentage_difference").alias("housing_dropped"))
+    log = before.join(after, "area_id", "left").na.fill(0, ["rows_after", "values_rounded"])
+    return log.select("area_id", "rows_before", "annual_dropped", "housing_dropped",
+                      (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
+                      "values_rounded", "rows_after")
+
+
 def area_economies(catalog: DataFrame) -> DataFrame:
     return catalog.select("area_id", "economy_id").distinct()
 
@@ -384,3 +468,26 @@ PANEL_QUARTERLY_CHANGES_SQL = f"""WITH {MERGED_PANEL_CTE}
 SELECT area_id, quarter, """ + ",\n  ".join(
     f"{m} - lag({m}) OVER (PARTITION BY area_id ORDER BY quarter) AS change_{m}" for m in PANEL_MEASURES
 ) + "\nFROM merged"
+
+MERGED_TABLE_EDIT_LOG_SQL = f"""WITH {ROLLUPS_CTE},
+full_rows AS (
+  SELECT substr(i.entity, 2) AS area_id, i.quarter, g.gdp_pct_change_annual AS annual, h.sb_percentage_difference AS housing,
+         [i.close, g.gdp_pct_change_quarterly, y.yield_1mo, y.yield_5yr, y.yield_spread, s.consumer_sentiment, o.oil] AS measures
+  FROM r_index i
+  LEFT JOIN r_gdp g ON g.entity = substr(i.entity, 2) AND g.quarter = i.quarter
+  LEFT JOIN r_yields y ON y.entity = 'GOV' || substr(i.entity, 2) AND y.quarter = i.quarter
+  LEFT JOIN r_sentiment s ON s.entity = substr(i.entity, 2) AND s.quarter = i.quarter
+  LEFT JOIN r_oil o ON o.entity = substr(i.entity, 2) AND o.quarter = i.quarter
+  LEFT JOIN r_housing h ON h.entity = 'market_balance_' || lower(substr(i.entity, 2)) || '.xlsx' AND h.quarter = i.quarter
+  WHERE i.entity LIKE '^%' AND i.quarter >= '2001-Q3'
+),
+counted AS (
+  SELECT *, substr(quarter, 1, 4) = '2025' AS gone,
+    len(list_filter(measures, lambda x: x <> (round_even(x::DOUBLE * 100, 0) / 100)::FLOAT)) AS changed
+  FROM full_rows
+)
+SELECT area_id, count(*) AS rows_before, count(annual) AS annual_dropped, count(housing) AS housing_dropped,
+  count(*) FILTER (WHERE gone) AS rows_deleted,
+  coalesce(sum(changed) FILTER (WHERE NOT gone), 0)::BIGINT AS values_rounded,
+  count(*) FILTER (WHERE NOT gone) AS rows_after
+FROM counted GROUP BY area_id"""

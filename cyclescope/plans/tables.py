@@ -30,7 +30,7 @@ from cyclescope.plans.observations import (
     CONSUMER_SERIES,
     CURRENT_OBSERVATIONS_CTE,
     NUMBER_SQL,
-    current_observations,
+    load_current,
     observation_quarantine,
 )
 from cyclescope.sources.csv import csv_export
@@ -223,15 +223,6 @@ def gdp_growth_rows(
     )
 
 
-def load_current(spark: SparkSession, data_dir: str, names: list[str]) -> DataFrame:
-    """Current observations of the named catalog series, read from ``data_dir``."""
-    return current_observations(
-        read_table(spark, data_dir, "observations"),
-        read_table(spark, data_dir, "series_catalog"),
-        names,
-    )
-
-
 def load_gdp_growth_rows(spark: SparkSession, data_dir: str, missing: float | None = None) -> DataFrame:
     return gdp_growth_rows(
         load_current(spark, data_dir, ["gdp"]),

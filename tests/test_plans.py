@@ -14,7 +14,7 @@ PURE_JVM = {
     "series_head_tail": observations.series_head_tail,
     "series_coverage_report": observations.series_coverage_report,
     "consumer_panel": lambda s, d: tables.consumer_panel_rows(
-        tables.load_current(s, d, list(observations.CONSUMER_SERIES))),
+        observations.load_current(s, d, list(observations.CONSUMER_SERIES))),
     "annual_outlook_long": tables.annual_outlook_long,
     "labelled_panel": panel.labelled_panel,
     "panel_missing_measures": panel.panel_missing_measures,
@@ -37,6 +37,12 @@ def test_no_python_and_no_single_partition(spark, name):
     assert "SinglePartition" not in text, text
 
 
+@pytest.mark.parametrize("table", ["observations", "index_quotes", "yield_curves"])
+def test_merged_panel_reads_each_table_once(spark, table):
+    text = plan_text(panel.merged_panel(spark, data_dir("sf0.01")))
+    assert text.count(f"{table}.parquet") == 1, text
+
+
 def test_python_runs_only_in_the_page_parser_and_per_area_fits(spark):
     assert "MapInPandas" in plan_text(web.html_table_rows(spark, data_dir("sf0.01")))
     per_area = plan_text(per_area_logit_inference(spark, data_dir("sf0.01")))
