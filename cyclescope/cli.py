@@ -11,81 +11,30 @@ default); set spark.checkpoint.dir to a shared folder on a cluster.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from cyclescope.plans import loads, observations, panel, recession, reports, study, tables, web
+from cyclescope.plans import files, loads, observations, panel, recession, reports, study, tables, web
 from cyclescope.streaming import jobs
 
-QUERIES = {
-    "observations_ingest": observations.observations_ingest,
-    "value_parse_rejects": observations.value_parse_rejects,
-    "observation_quarantine_report": observations.observation_quarantine_report,
-    "series_quarterly_mean": observations.series_quarterly_mean,
-    "series_monthly_mean": observations.series_monthly_mean,
-    "series_month_end_last": observations.series_month_end_last,
-    "series_quarterly_mean_of_months": observations.series_quarterly_mean_of_months,
-    "series_alignment_wide": observations.series_alignment_wide,
-    "lagged_values": observations.lagged_values,
-    "series_head_tail": observations.series_head_tail,
-    "series_coverage_report": observations.series_coverage_report,
-    "index_close_table": tables.index_close_table,
-    "yield_spread_table": tables.yield_spread_table,
-    "gdp_growth_table": tables.gdp_growth_table,
-    "gdp_growth_zero_fill": tables.gdp_growth_zero_fill,
-    "housing_balance_table": tables.housing_balance_table,
-    "housing_csv_export": tables.housing_csv_export,
-    "sentiment_table": tables.sentiment_table,
-    "oil_monthly_table": tables.oil_monthly_table,
-    "consumer_monthly_panel": tables.consumer_monthly_panel,
-    "annual_outlook_long": tables.annual_outlook_long,
-    "quarterly_rollup_tables": panel.quarterly_rollup_tables,
-    "quarterly_merged_panel": panel.quarterly_merged_panel,
-    "labelled_panel": panel.labelled_panel,
-    "merged_table_edit_log": panel.merged_table_edit_log,
-    "panel_missing_measures": panel.panel_missing_measures,
-    "panel_quarterly_changes": panel.panel_quarterly_changes,
-    "recession_labels": recession.recession_labels,
-    "recession_episodes": recession.recession_episodes,
-    "economy_recession_share": recession.economy_recession_share,
-    "label_indicator_agreement": recession.label_indicator_agreement,
-    "spread_before_recessions": recession.spread_before_recessions,
-    "inverted_quarters": recession.inverted_quarters,
-    "recession_lead_signal": recession.recession_lead_signal,
-    "tenor_pair_comparison": recession.tenor_pair_comparison,
-    "spread_threshold_signal": recession.spread_threshold_signal,
-    "logit_inference": study.logit_inference,
-    "logit_fit_statistics": study.logit_fit_statistics,
-    "stratified_split": study.stratified_split,
-    "ridge_logit_fit": study.ridge_logit_fit,
-    "recession_probability_scores": study.recession_probability_scores,
-    "holdout_accuracy": study.holdout_accuracy,
-    "roc_curve_points": study.roc_curve_points,
-    "roc_auc": study.roc_auc,
-    "roc_auc_binned": study.roc_auc_binned,
-    "recession_model_comparison": study.recession_model_comparison,
-    "per_area_logit_inference": study.per_area_logit_inference,
-    "lagged_spread_model": study.lagged_spread_model,
-    "spread_change_model": study.spread_change_model,
-    "key_violation_report": reports.key_violation_report,
-    "table_profile": reports.table_profile,
-    "missing_value_counts": reports.missing_value_counts,
-    "latest_index_closes": reports.latest_index_closes,
-    "latest_yields": reports.latest_yields,
-    "quote_row_positions": reports.quote_row_positions,
-    "roster_bulk_load": loads.roster_bulk_load,
-    "observation_latest_vintage_merge": loads.observation_latest_vintage_merge,
-    "quotes_incremental_append": loads.quotes_incremental_append,
-    "html_table_rows": web.html_table_rows,
-    "html_series_extract": web.html_series_extract,
-    "html_series_rejects": web.html_series_rejects,
-    "observations_stream_current": jobs.observations_stream_current,
-    "observations_stream_quarterly_mean": jobs.observations_stream_quarterly_mean,
-    "quotes_stream_daily_close": jobs.quotes_stream_daily_close,
-    "landing_lateness_report": jobs.landing_lateness_report,
-    "inversion_start_events": jobs.inversion_start_events,
-}
+#: Every public function of these modules that takes a session and an input folder is a query.
+MODULES = (observations, tables, panel, recession, study, reports, loads, files, web, jobs)
+
+
+def find_queries() -> dict[str, Callable]:
+    return {
+        name: function for module in MODULES for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        and inspect.signature(function).return_annotation == "DataFrame"
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and all(p.default is not p.empty for p in list(inspect.signature(function).parameters.values())[2:])
+    }
+
+
+QUERIES = find_queries()
 
 
 def main(argv: list[str] | None = None) -> int:

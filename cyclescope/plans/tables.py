@@ -164,13 +164,17 @@ def years_to_rows(
 
 
 def annual_outlook_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outlook report as one row per country, indicator and year (1980 to 2025).
+    """Outlook report as one row per country, indicator and year (1980 to 2025)."""
+    return outlook_values(read_table(spark, data_dir, "outlook_wide"))
+
+
+def outlook_values(wide: DataFrame) -> DataFrame:
+    """(country, indicator, date, value) from an outlook report with one column per year.
 
     Exact repeated rows count once; if different rows share a country and
     indicator, that key's values are all null.
     """
-    wide = read_table(spark, data_dir, "outlook_wide").distinct()
-    long = years_to_rows(wide, ["country", "indicator"])
+    long = years_to_rows(wide.distinct(), ["country", "indicator"])
     return long.groupBy("country", "indicator", "date").agg(
         F.when(F.count(F.lit(1)) == 1, F.max(to_number("text"))).alias("value")
     )

@@ -2,13 +2,14 @@
 
 Tables are Parquet folders addressed by path, so they live on whatever shared
 file system the cluster uses. Plain Parquet has no primary key, no UPDATE and
-no MERGE, so the key rule is a check that runs on the staged rows before the
-table is replaced, and upserts rewrite the table from a checkpointed merge.
+no MERGE, so the key rule is a check that runs on the new files before they take
+the table's place, and upserts rewrite the partitions that a batch touches.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from cyclescope.sources.tables import checkpoint_dir, warehouse_dir
 
 # Version of the stored table layout; bumped when a job's stored columns or
 # partitioning change, so default folders never mix layouts.
-STORE_LAYOUT = "v1"
+STORE_LAYOUT = "v2"
 
 
 class KeyViolationError(ValueError):
@@ -76,21 +77,39 @@ def assert_key(df: DataFrame, key: Sequence[str], table: str = "table") -> None:
         raise KeyViolationError(f"{table}: key {list(key)} violated, e.g. {bad}")
 
 
+def _take_place(spark: SparkSession, new: str, path: str) -> None:
+    """Put the folder ``new`` where the table ``path`` is. The table that was there stays
+    beside it, under its name and ``_before_`` with a token, until someone clears it."""
+    fs, target = _file_system(spark, path)
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if fs.exists(target) and not fs.rename(target, file(f"{path}_before_{uuid.uuid4().hex[:12]}")):
+        raise OSError(f"{path} can't be set aside; the new rows are in {new}")
+    if not fs.rename(file(new), target):
+        raise OSError(f"{new} can't take the place of {path}")
+
+
 def replace_table(
     df: DataFrame,
     path: str,
     key: Sequence[str] | None = None,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Full refresh: stage, check the key, overwrite the table, return it read back."""
-    staged = stage(df)
-    if key:
-        assert_key(staged, key, path)
-    writer = staged.write.mode("overwrite")
+    """Full refresh: write the rows once, check their key, then let them take the table's place.
+
+    The table stays as it was until its successor is complete and its key is
+    right, so a job that stops midway loses nothing. ``df`` may read the table itself.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    new = f"{path}_new_{uuid.uuid4().hex[:12]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(staged.schema).parquet(path)
+    writer.parquet(new)
+    if key:
+        # Only the key columns are read back.
+        assert_key(spark.read.schema(df.schema).parquet(new).select(*key), key, path)
+    _take_place(spark, new, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> None:
@@ -118,23 +137,28 @@ def append_rows(df: DataFrame, path: str) -> None:
 PARTITION = "part_year"
 
 
-def _touched(rows: DataFrame, partition: str) -> list:
+def touched(rows: DataFrame, partition: str) -> list:
     # The distinct partition values of one batch: a handful of years, never rows.
     return [r[0] for r in rows.select(partition).distinct().collect()]
 
 
-def _write_partitions(staged: DataFrame, path: str, partition: str | None) -> None:
-    writer = staged.write.mode("overwrite")
+def write_partitions(rows: DataFrame, path: str, partition: str | None) -> None:
+    """Replace the partitions that ``rows`` has, or without ``partition`` the whole table.
+
+    ``rows`` may read the table: Spark puts new files beside the old ones and
+    exchanges them when all are written.
+    """
     if partition:
-        # Only the partitions present in ``staged`` are replaced.
-        writer = writer.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+        rows.write.mode("overwrite").partitionBy(partition).option(
+            "partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        replace_table(rows, path)
 
 
 def _stored(spark: SparkSession, path: str, rows: DataFrame, partition: str | None) -> DataFrame:
     stored = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     if partition:
-        stored = stored.where(F.col(partition).isin(_touched(rows, partition)))
+        stored = stored.where(F.col(partition).isin(touched(rows, partition)))
     return stored
 
 
@@ -152,8 +176,7 @@ def upsert_latest(
     Rerunning with the same rows changes nothing. With ``partition`` (a column
     derived from the key, such as the year of a date) only the partitions the
     batch touches are read and rewritten, so a batch costs its own size rather
-    than the table's. The merge is checkpointed before it is written, since a
-    Parquet folder can't be rewritten while it is being read.
+    than the table's.
     """
     columns = incoming.columns
     both = (
@@ -166,7 +189,7 @@ def upsert_latest(
     merged = both.groupBy(*key).agg(F.max(packed).alias("_w")).select(
         *key, *[F.col(f"_w.{c}").alias(c) for c in value_cols]
     ).select(*columns)
-    _write_partitions(stage(merged), path, partition)
+    write_partitions(merged, path, partition)
     return spark.read.schema(merged.schema).parquet(path)
 
 
@@ -193,7 +216,7 @@ def replace_keys(
         merged = kept.unionByName(rows)
     else:
         merged = rows
-    _write_partitions(stage(merged), path, partition)
+    write_partitions(merged, path, partition)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -219,8 +242,8 @@ def insert_new_keys(
         writer.parquet(path)
     stored = spark.read.schema(schema).parquet(path)
     if partition:
-        stored = stored.where(F.col(partition).isin(_touched(rows, partition)))
-    fresh = stage(rows.join(stored.select(*key), list(key), "left_anti"))
+        stored = stored.where(F.col(partition).isin(touched(rows, partition)))
+    fresh = rows.join(stored.select(*key), list(key), "left_anti")
     writer = fresh.select(*names).write.mode("append")
     if partition:
         writer = writer.partitionBy(partition)

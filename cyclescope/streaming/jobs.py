@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -53,8 +53,9 @@ from cyclescope.sources.store import (
     is_directory,
     path_exists,
     replace_keys,
-    stage,
+    touched,
     upsert_latest,
+    write_partitions,
 )
 from cyclescope.sources.tables import read_table, table_path
 
@@ -74,10 +75,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def run_available(stream: DataFrame, process, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available in micro-batches, then stop."""
+    """Process everything available in micro-batches, then stop.
+
+    ``process`` runs several actions over its batch, which is computed once for all of them.
+    """
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
+        .foreachBatch(once)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -137,21 +148,18 @@ def observations_stream_quarterly_mean(spark: SparkSession, data_dir: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows, _ = vintage_rows(batch.join(ids, "series_id", "left_semi"))
-        rows = rows.persist()
-        try:
-            upsert_latest(session, current, rows, VINTAGE_KEY, VINTAGE_ORDER, partition=PARTITION)
-            touched = rows.select("series_id", quarter_label("date").alias("quarter")).distinct()
-            fresh = (
-                session.read.schema(STORED_VINTAGE_SCHEMA).parquet(current)
-                .withColumn("quarter", quarter_label("date"))
-                .join(touched, ["series_id", "quarter"], "left_semi")
-                .groupBy("series_id", "quarter")
-                .agg(F.avg("value").alias("mean"), F.count("value").alias("n_values"))
-                .withColumn(PARTITION, F.substring("quarter", 1, 4).cast("int"))
-            )
-            replace_keys(session, target, fresh, ["series_id", "quarter"], partition=PARTITION)
-        finally:
-            rows.unpersist()
+        upsert_latest(session, current, rows, VINTAGE_KEY, VINTAGE_ORDER, partition=PARTITION)
+        groups = rows.select("series_id", quarter_label("date").alias("quarter")).distinct()
+        fresh = (
+            session.read.schema(STORED_VINTAGE_SCHEMA).parquet(current)
+            .where(F.col(PARTITION).isin(touched(rows, PARTITION)))
+            .withColumn("quarter", quarter_label("date"))
+            .join(groups, ["series_id", "quarter"], "left_semi")
+            .groupBy("series_id", "quarter")
+            .agg(F.avg("value").alias("mean"), F.count("value").alias("n_values"))
+            .withColumn(PARTITION, F.substring("quarter", 1, 4).cast("int"))
+        )
+        replace_keys(session, target, fresh, ["series_id", "quarter"], partition=PARTITION)
 
     run_available(stream_table(spark, data_dir, "observations"), process, f"{target}_checkpoint")
     if not path_exists(spark, target):
@@ -222,13 +230,21 @@ YIELD_SCHEMA = StructType([
     StructField("yield_5yr", DecimalType(10, 6)),
     StructField("yield_spread", DecimalType(10, 6)),
 ])
-STORED_YIELD_SCHEMA = StructType([*YIELD_SCHEMA.fields, StructField(PARTITION, IntegerType())])
+# Both tables are split by a hash of the curve, so a batch reads and rewrites the
+# buckets of its own curves only.
+BUCKET, BUCKETS = "bucket", 64
+STORED_YIELD_SCHEMA = StructType([*YIELD_SCHEMA.fields, StructField(BUCKET, IntegerType())])
 SPELL_SCHEMA = StructType([
     StructField("curve_id", StringType()),
     StructField("date", DateType()),
     StructField("yield_spread", DecimalType(10, 6)),
     StructField("days", LongType()),
 ])
+STORED_SPELL_SCHEMA = StructType([*SPELL_SCHEMA.fields, StructField(BUCKET, IntegerType())])
+
+
+def curve_bucket() -> Column:
+    return F.pmod(F.xxhash64("curve_id"), F.lit(BUCKETS)).cast("int")
 
 
 def inversion_spells(yields: DataFrame) -> DataFrame:
@@ -242,8 +258,8 @@ def inversion_spells(yields: DataFrame) -> DataFrame:
 def inversion_start_events(spark: SparkSession, data_dir: str,
                            target: str | None = None) -> DataFrame:
     """Each day a curve turns inverted, with the spell's length, from a stream of
-    yield rows. Each batch stores its new cleaned rows, then recomputes the
-    spells of the curves it touched (one curve's rows are calendar-bounded)."""
+    yield rows. Each batch stores its new cleaned rows, then rebuilds the spells in
+    the buckets of its curves (one curve's rows are calendar-bounded)."""
     target = target or default_target(spark, "inversion_starts", data_dir)
     cleaned_path = f"{target}_yields"
 
@@ -252,23 +268,19 @@ def inversion_start_events(spark: SparkSession, data_dir: str,
         cleaned = yield_rows(batch)
         cleaned.rejects.write.mode("overwrite").parquet(
             _batch_part(f"{target}_quarantine", batch_id))
-        insert_new_keys(session, cleaned_path, cleaned.rows.withColumn(PARTITION, F.year("date")),
-                        ["curve_id", "date"], STORED_YIELD_SCHEMA, partition=PARTITION)
-        touched = cleaned.rows.select("curve_id").distinct()
-        curves = session.read.schema(STORED_YIELD_SCHEMA).parquet(cleaned_path).join(
-            touched, "curve_id", "left_semi")
-        spells = inversion_spells(curves)
-        if path_exists(session, target):
-            stored = session.read.schema(SPELL_SCHEMA).parquet(target).join(
-                touched, "curve_id", "left_anti")
-            spells = stored.unionByName(spells)
-        # Spells of untouched curves are kept; the touched curves' spells are rebuilt.
-        stage(spells.select(*SPELL_SCHEMA.fieldNames())).write.mode("overwrite").parquet(target)
+        rows = cleaned.rows.withColumn(BUCKET, curve_bucket())
+        insert_new_keys(session, cleaned_path, rows, ["curve_id", "date"], STORED_YIELD_SCHEMA,
+                        partition=BUCKET)
+        curves = session.read.schema(STORED_YIELD_SCHEMA).parquet(cleaned_path).where(
+            F.col(BUCKET).isin(touched(rows, BUCKET)))
+        # More rows never end the last spell of a bucket: a spell can split or grow, not vanish,
+        # so every bucket that had spells is written again.
+        write_partitions(inversion_spells(curves).withColumn(BUCKET, curve_bucket()), target, BUCKET)
 
     run_available(stream_table(spark, data_dir, "yield_curves"), process, f"{target}_checkpoint")
-    return spark.read.schema(SPELL_SCHEMA).parquet(target) if path_exists(spark, target) \
-        else spark.createDataFrame([], SPELL_SCHEMA)
-
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], SPELL_SCHEMA)
+    return spark.read.schema(STORED_SPELL_SCHEMA).parquet(target).select(*SPELL_SCHEMA.fieldNames())
 
 
 # --- reference SQL (DuckDB): the final result after the whole input has streamed ---

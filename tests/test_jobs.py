@@ -120,8 +120,59 @@ def test_replace_table_refuses_a_broken_key(spark):
     from cyclescope.sources.store import KeyViolationError, replace_table
 
     df = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "k string, v int")
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    replace_table(df.where("v = 2").na.fill("b"), path, key=["k"])
     with pytest.raises(KeyViolationError):
-        replace_table(df, os.path.join(tempfile.mkdtemp(), "t"), key=["k"])
+        replace_table(df, path, key=["k"])
+    # The table that was there is still whole.
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("b", 2)]
+
+
+def test_replace_table_may_read_the_table_it_replaces(spark):
+    from cyclescope.sources.store import replace_table
+
+    path = os.path.join(tempfile.mkdtemp(), "t")
+    replace_table(spark.range(3), path, key=["id"])
+    grown = replace_table(spark.read.parquet(path).union(spark.range(3, 5)), path, key=["id"])
+    assert sorted(r.id for r in grown.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_inversion_spells_survive_later_batches(spark):
+    src = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="stream-y-")
+    _split_table(src, "yield_curves", 3, work)
+    live = tempfile.mkdtemp(prefix="live-y-")
+    os.makedirs(os.path.join(live, "yield_curves.parquet"))
+    for part in sorted(os.listdir(os.path.join(work, "yield_curves.parquet"))):
+        os.rename(os.path.join(work, "yield_curves.parquet", part), os.path.join(live, "yield_curves.parquet", part))
+        got = jobs.inversion_start_events(spark, live, target=os.path.join(live, "spells"))
+    assert got.count() > 0
+    assert_same_rows(got, src, jobs.INVERSION_START_EVENTS_SQL)
+
+
+def test_repeated_students(spark):
+    from cyclescope.plans.files import repeated_students
+
+    # Made-up roster lines for the test (the ssn values are not real).
+    rows = [(1, "Ames", "Bo", "900-00-0001", "3.5"), (2, " ames", "BO ", "900000001", "3.50"),
+            (3, "Dee", None, "900 00 0003", "x"), (4, "Dee", "", "900000003", "2"), (5, "Dee", "Di", "900000003", "2"),
+            (6, "Eli", "Fa", None, "1"), (7, "Eli", "Fa", "12", "1"), (8, "Gil", "Ha", "900000008", "1")]
+    roster = spark.createDataFrame(rows, "line_no bigint, last_name string, first_name string, ssn string, gpa string")
+    students, unknown = repeated_students(roster)
+    assert sorted(tuple(r) for r in students.collect()) == [
+        ("900000001", 2, 1, 1, 1, False), ("900000003", 3, 3, 2, 1, True)]
+    assert sorted(r.line_no for r in unknown.collect()) == [6, 7]
+
+
+def test_strict_load_stores_whole_files_only(spark):
+    from cyclescope.plans.files import strict_file_load
+
+    src, target = data_dir("odd"), os.path.join(tempfile.mkdtemp(), "strict")
+    report = strict_file_load(spark, src, target=target)
+    for source in ("index", "yields"):
+        stored = {r.file_name: r["count"] for r in
+                  spark.read.parquet(f"{target}_{source}").groupBy("file_name").count().collect()}
+        assert stored == {r.file_name: r.lines for r in report.where(F.col("source") == source).where("loaded").collect()}
 
 
 def test_table_transforms(spark):
