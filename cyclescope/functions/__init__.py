@@ -9,7 +9,6 @@ from cyclescope.functions.scalars import (
     as_float32,
     format_regex,
     is_number,
-    iso_date,
     label_year,
     month_end,
     null_if_blank,
@@ -33,7 +32,6 @@ __all__ = [
     "as_float32",
     "format_regex",
     "is_number",
-    "iso_date",
     "label_year",
     "month_end",
     "null_if_blank",

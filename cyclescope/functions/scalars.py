@@ -121,11 +121,6 @@ def month_end(c: Column | str) -> Column:
     return F.last_day(_col(c))
 
 
-def iso_date(c: Column | str) -> Column:
-    """Date to 'yyyy-MM-dd' text."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
-
-
 def round_half_even(c: Column | str, digits: int = 2) -> Column:
     """Round a floating measure: times 10^digits, nearest integer with ties to even, divided back."""
     scale = float(10**digits)

@@ -24,17 +24,6 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.withColumn("problem", problem).where(F.col("problem").isNotNull())
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """Per column, how many values are null (or NaN for floating columns)."""
-    aggs = []
-    for name, dtype in df.dtypes:
-        c = F.col(name)
-        miss = c.isNull() | F.isnan(c) if dtype in ("double", "float") else c.isNull()
-        aggs.append(F.count_if(miss).alias(name))
-    wide = df.agg(*aggs)
-    return wide.unpivot([], df.columns, "column_name", "missing")
-
-
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, type and non-null count of every column, in one pass over the table."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [

@@ -273,8 +273,8 @@ def inversion_start_events(spark: SparkSession, data_dir: str,
                         partition=BUCKET)
         curves = session.read.schema(STORED_YIELD_SCHEMA).parquet(cleaned_path).where(
             F.col(BUCKET).isin(touched(rows, BUCKET)))
-        # More rows never end the last spell of a bucket: a spell can split or grow, not vanish,
-        # so every bucket that had spells is written again.
+        # Stored rows never change, so a spell may grow or split but not vanish, and a
+        # bucket that had spells is always written again.
         write_partitions(inversion_spells(curves).withColumn(BUCKET, curve_bucket()), target, BUCKET)
 
     run_available(stream_table(spark, data_dir, "yield_curves"), process, f"{target}_checkpoint")

@@ -4,12 +4,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(DATA_ROOT, sf)
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_dir
+from inputs import data_dir
 from cyclescope.plans import loads, observations, tables
 from cyclescope.streaming import jobs
 

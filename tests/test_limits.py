@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import DATA_ROOT, data_dir
+from inputs import DATA_ROOT, data_dir
 from cyclescope.functions import to_number
 from cyclescope.operators.metrics import model_names, roc_auc, roc_auc_binned
 from cyclescope.operators.models import fit_logit_arrays

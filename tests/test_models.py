@@ -106,7 +106,7 @@ def test_chi2_tail():
 def test_spread_change_model_matches_in_memory_fit(spark):
     import os
 
-    from conftest import DATA_ROOT
+    from inputs import DATA_ROOT
     from cyclescope.plans.panel import labelled_panel
     from cyclescope.plans.study import spread_change_model
 

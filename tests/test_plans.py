@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from inputs import data_dir
 from cyclescope.plans import observations, panel, recession, reports, tables, web
 from cyclescope.plans.study import per_area_logit_inference
 

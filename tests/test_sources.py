@@ -97,7 +97,7 @@ def test_workbook_rows_keep_blank_rows_and_dates(spark):
 def test_command_line_runs_a_query(spark):
     import pyarrow.parquet as pq
 
-    from conftest import data_dir
+    from inputs import data_dir
     from cyclescope.cli import QUERIES, main
 
     assert "labelled_panel" in QUERIES and len(QUERIES) >= 60

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import DATA_ROOT
+from inputs import DATA_ROOT
 from cyclescope.operators.models import fit_logit_arrays
 from cyclescope.plans import reports, study, web
 from cyclescope.plans.panel import labelled_panel
