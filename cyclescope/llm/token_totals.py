@@ -7,7 +7,6 @@ one's with a plus. No batch reads the corpus again.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -26,10 +25,12 @@ SIGNS = {"insert": 1, "update_postimage": 1, "delete": -1, "update_preimage": -1
 def _counter(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_parts(batches):
-            _, bounds = encoder(tokenizer).encode(part["text"])
+            own = encoder(tokenizer)
+            _, bounds = own.encode(part["text"])
             yield pa.RecordBatch.from_arrays(
-                [part["source"], part["lang"], part["sign"], pa.array(bounds[1:] - bounds[:-1])],
-                names=["source", "lang", "sign", "tokens"])
+                [part["source"], part["lang"], part["sign"], pa.array(bounds[1:] - bounds[:-1]),
+                 pa.repeat(own.sha256, part.num_rows)],
+                names=["source", "lang", "sign", "tokens", "tokenizer"])
     return count
 
 
@@ -57,9 +58,9 @@ def commit_changes(changes: DataFrame, path: str, batch: int, tokenizer: str) ->
     sign = F.coalesce(*[F.when(F.col("change_type") == kind, F.lit(x)) for kind, x in SIGNS.items()])
     attempt = uuid.uuid4().hex
     signed = changes.select("source", "lang", sign.alias("sign"), "text").where("sign IS NOT NULL")
-    (map_texts(signed, _counter(tokenizer), "source string, lang string, sign int, tokens bigint")
-     .groupBy("source", "lang").agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
-     .withColumn("tokenizer", F.lit(os.path.basename(tokenizer)))
+    (map_texts(signed, _counter(tokenizer), "source string, lang string, sign int, tokens bigint, tokenizer string")
+     .groupBy("source", "lang", "tokenizer")
+     .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
      .write.parquet(f"{path.rstrip('/')}/sums/attempt={attempt}"))
     try:
         out = store.create(commit, False)
@@ -75,6 +76,8 @@ def commit_changes(changes: DataFrame, path: str, batch: int, tokenizer: str) ->
 def token_totals(spark: SparkSession, path: str) -> DataFrame:
     """source, lang, tokenizer, documents and tokens over all committed batches.
 
+    ``tokenizer`` is the SHA-256 of the tokenizer file's content, so counts of different
+    versions never add up, whatever their files are called.
     Groups that changes have emptied are left out.
     """
     commits = spark.read.text(f"{path.rstrip('/')}/commits").select(F.col("value").alias("attempt"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import lru_cache
 
 import numpy as np
@@ -25,8 +26,10 @@ class Encoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        with open(path, encoding="utf-8") as file:
-            self.tokenizer = Tokenizer.from_str(file.read())
+        with open(path, "rb") as file:
+            content = file.read()
+        self.tokenizer = Tokenizer.from_str(content.decode("utf-8"))
+        self.sha256 = hashlib.sha256(content).hexdigest()
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         probe = ["Ab", "é,", "c's", "1"]
         self.by_word = self._encode(["\n".join(probe) + " " + "\t".join(probe)])[0] == sum(self._encode(probe * 2), [])

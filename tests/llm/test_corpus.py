@@ -1,6 +1,7 @@
 """The other corpus operators, on rows made up for the tests."""
 
 import collections
+import hashlib
 import itertools
 import os
 import random
@@ -119,6 +120,18 @@ def test_token_totals_follow_changes_once(spark, tmp_path):
     assert got == {("web", "en"): (1, 2), ("web", None): (1, 0)}
 
 
+def test_token_totals_keep_tokenizer_versions_apart(spark, tmp_path):
+    path, content = f"file://{tmp_path}/totals", open(TOKENIZER, "rb").read()
+    rows = spark.createDataFrame([("insert", "web", "en", "one two")], "change_type string, source string, lang string, text string")
+    for version, end in enumerate((b"", b"\n")):
+        (tmp_path / f"v{version}").mkdir()
+        file = tmp_path / f"v{version}" / "tokenizer.json"
+        file.write_bytes(content + end)
+        assert token_totals.commit_changes(rows, path, version, str(file))
+    got = token_totals.token_totals(spark, path).collect()
+    assert {(r.tokenizer, r.tokens) for r in got} == {(hashlib.sha256(content + end).hexdigest(), 2) for end in (b"", b"\n")}
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     turns = [(1, "chosen", 0, "user", "hi"), (1, "chosen", 1, "assistant", "hello"),
