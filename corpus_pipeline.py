@@ -1,12 +1,14 @@
 """From raw documents to training batches, stage by stage.
 
 Each stage reads what the one before wrote. All but the last return documents
-with their columns as they came; the last returns packed sequences.
+with their columns as they came; the last returns packed sequences. Rows with a
+null doc_id, or one that other rows have too, are judged one by one like all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclescope.llm.contamination import find_contamination
 from cyclescope.llm.exact import exact_duplicates
@@ -17,29 +19,56 @@ from cyclescope.llm.toxicity import score_toxicity
 from cyclescope.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``rejected``."""
-    return docs.join(stored(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, ``row_key``. Ids may be null or repeated,
+    so rows are judged by this key. It is written once, or a second reading could number anew."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """Keyed rows as documents whose ids are unique and not null."""
+    return rows.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Keyed ``rows`` without those whose key is a doc_id in ``rejected``, and without the key."""
+    rejected = stored(rejected.select(F.col("doc_id").alias("row_key")), "rejected")
+    return rows.join(rejected, "row_key", "left_anti").select([c for c in rows.columns if c != "row_key"])
+
+
+def _all_but_one(rows: DataFrame, found: DataFrame, group: str, best: Column) -> DataFrame:
+    """Keys, as doc_id, of all rows but the ``best`` of each group; ``best`` aggregates structs with a row_key."""
+    members = stored(rows.select("row_key", F.col("doc_id").alias("id")).join(
+        found.select(F.col("doc_id").alias("row_key"), F.col(group).alias("group")), "row_key"), "members")
+    kept = members.groupBy("group").agg(best.alias("best")).select("best.row_key")
+    return members.join(kept, "row_key", "left_anti").select(F.col("row_key").alias("doc_id"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from ``labels``, doesn't reject."""
-    return _without(docs, score_toxicity(docs, docs, read_table(spark, data_dir, "labels")).where("predicted = 1"))
+    rows = _keyed(docs)
+    scores = score_toxicity(_texts(rows), docs, read_table(spark, data_dir, "labels"))
+    return _without(rows, scores.where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("NOT kept"))
+    """One document of each group of equal texts, the one with the largest doc_id."""
+    rows = _keyed(docs)
+    found = exact_duplicates(_texts(rows)).where("group_size > 1")
+    return _without(rows, _all_but_one(rows, found, "keep_id", F.max(F.struct("id", "row_key"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """One document of each group of near duplicates, the one with the smallest doc_id that isn't null."""
+    rows = _keyed(docs)
+    return _without(rows, _all_but_one(rows, near_duplicates(_texts(rows)), "component_id", F.min(
+        F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key"))))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of ``benchmark``."""
-    return _without(docs, find_contamination(docs, read_table(spark, data_dir, "benchmark")).where("contaminated"))
+    rows = _keyed(docs)
+    return _without(rows, find_contamination(_texts(rows), read_table(spark, data_dir, "benchmark")).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
