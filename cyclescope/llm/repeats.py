@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cyclescope.llm.stored import map_texts, stored
 from cyclescope.llm.words import PLAIN_WORDS, Words, column_bytes, mix, read_words, text_parts, windows
+from cyclescope.operators.ordering import ordered_positions
 from cyclescope.sources.tables import read_table
 
 #: Consecutive words that make a repeat.
@@ -178,40 +179,48 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_words, n_removed, kept_sha256.
+    """One row per input row: doc_id, n_words, n_removed, kept_sha256.
 
     Words are runs of anything but ASCII white space. A word is removed when one of
-    the windows of ``WINDOW`` words over it also stands in a document with a
-    smaller doc_id; windows are judged on the input. ``kept_sha256`` is the digest
+    the windows of ``WINDOW`` words over it also stands in an earlier document:
+    one with a smaller doc_id. Rows without an id come last; rows with equal ids follow
+    each other in a fixed order. Windows are judged on the input. ``kept_sha256`` is the digest
     of the remaining words joined by one space. Null and empty texts, and texts
-    shorter than a window, lose nothing. ``doc_id`` must be unique and not null;
-    other columns are ignored. An empty table gives no rows.
+    shorter than a window, lose nothing. Other columns are ignored. An empty table gives no rows.
 
     Documents with equal word sequences are settled first: the later ones go
     whole, whatever their number, and only the first takes part in the search.
     """
-    docs = docs.select("doc_id", "text")
+    # Rows go by a number of their own; written once, or a second reading could number anew.
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("row_key"), "doc_id", "text"), "keyed")
+    ranks = stored(ordered_positions(
+        keyed.select("row_key", "doc_id"), [F.col("doc_id").asc_nulls_last(), F.col("row_key")], out="rank")
+        .select(F.col("row_key").alias("doc_id"), "rank", F.col("doc_id").alias("given_id")), "ranks")
+    docs = keyed.select(F.col("row_key").alias("doc_id"), "text")
     parsed = stored(map_texts(docs, _parsed, _PARSED), "parsed")
-    firsts = stored(parsed.groupBy("words_sha256").agg(F.min("doc_id").alias("first_id")), "firsts")
+    firsts = stored(parsed.select("doc_id", "words_sha256").join(ranks, "doc_id").groupBy("words_sha256").agg(
+        F.min(F.struct("rank", "doc_id")).alias("first")), "firsts")
     entries = (
-        parsed.where(F.size("anchors") > 0).join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id")
+        parsed.where(F.size("anchors") > 0).join(firsts.select("first.doc_id"), "doc_id")
         .select("doc_id", F.inline("anchors")))
     shared = (entries.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("anchor"))
     stretches = stored(entries.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("low", "high")).alias("stretches")), "stretches")
-    texts = stored(docs.join(stretches.select("doc_id").hint("merge"), "doc_id"), "texts").join(stretches, "doc_id")
+    texts = stored(docs.join(stretches.select("doc_id").hint("merge"), "doc_id"), "texts").join(
+        stretches.join(ranks, "doc_id"), "doc_id").select(F.col("rank").alias("doc_id"), "text", "stretches")
 
-    # The smallest doc_id with a window owns it; a document loses the windows it doesn't own.
+    # From here texts go by rank. The first with a window owns it; a document loses the windows it doesn't own.
     owners = (
         map_texts(texts, _window_names, "doc_id bigint, name bigint, check int")
         .groupBy("name", "check").agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id").agg(F.collect_list("name").alias("own")))
     cut = map_texts(texts.join(owners, "doc_id", "left"), _removed, "doc_id bigint, gone bigint, rest string")
 
-    copy = (F.col("first_id") < F.col("doc_id")) & (F.col("n_words") >= WINDOW)
-    return parsed.drop("anchors").join(firsts, "words_sha256").join(stored(cut, "cut"), "doc_id", "left").select(
-        "doc_id", "n_words",
+    cut = stored(cut.withColumnRenamed("doc_id", "rank"), "cut")
+    copy = (F.col("first.rank") < F.col("rank")) & (F.col("n_words") >= WINDOW)
+    return parsed.drop("anchors").join(ranks, "doc_id").join(firsts, "words_sha256").join(cut, "rank", "left").select(
+        F.col("given_id").alias("doc_id"), "n_words",
         F.when(copy, F.col("n_words")).otherwise(F.coalesce("gone", F.lit(0))).cast("bigint").alias("n_removed"),
         F.when(copy, F.sha2(F.lit("").cast("binary"), 256)).otherwise(
             F.coalesce("rest", "words_sha256")).alias("kept_sha256"))

@@ -104,6 +104,14 @@ def test_repeated_passages(docs):
     assert repeats.remove_repeats(docs([])).count() == 0
 
 
+def test_repeated_passages_with_null_and_repeated_ids(docs):
+    shared, own = prose(60, 1), [prose(20 * i, 10 + i) for i in range(9)]
+    rows = [(1, f"{shared} {own[1]}"), (2, f"{own[2]} {shared}"), (2, f"{own[2]} {shared}"),
+            (3, f"{own[8]} {shared}"), (3, f"{shared} {own[3]}"), (None, f"{own[4]} {shared}"), (None, None), (None, own[1])]
+    got = sorted(((r.doc_id or 99, r.n_words, r.n_removed) for r in repeats.remove_repeats(docs(rows)).collect()))
+    assert got == [(1, 80, 0), (2, 100, 60), (2, 100, 100), (3, 120, 60), (3, 220, 60), (99, 0, 0), (99, 20, 0), (99, 140, 60)]
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(500 - i, 7) for i in range(20)]
