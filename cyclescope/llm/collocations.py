@@ -27,6 +27,8 @@ from cyclescope.sources.tables import checkpoint_dir, read_table
 LEAST, TOP = 10, 2000
 #: A phrase is dropped if a longer one around it has this share of its occurrences, in percent.
 ABSORBED = 50
+#: Parts of a language that are ranked apart before the rest is ranked together.
+SLICES = 16
 #: Slots of the filter of frequent pairs. It takes an eighth of that in bytes, whatever the corpus.
 SLOTS = 1 << 27
 
@@ -207,7 +209,10 @@ def find_collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, absor
     longer = F.when(F.col("size") == 2, F.greatest("left_longer", "right_longer")).otherwise(0)
     rows = rows.where((F.col("size") > 1) & ((longer == 0) | (100 * longer < absorbed * F.col("n")))).select(
         "lang", "phrase", F.col("n").alias("a"), best.alias("best"))
-    rows = top_n_per_key(rows, ["lang"], [F.desc("best.score"), F.desc("a"), F.asc("phrase")], top)
+    order = [F.desc("best.score"), F.desc("a"), F.asc("phrase")]
+    # The best of each slice first, so that the last ranking gets the same few rows however many tasks there are.
+    rows = top_n_per_key(rows.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(SLICES))), ["lang", "slice"], order, top)
+    rows = top_n_per_key(rows.drop("slice", "rank"), ["lang"], order, top)
     return rows.join(totals, "lang").select(
         "lang", F.col("rank").cast("bigint"), "phrase", "a", "best.l", "best.r", F.col("total").alias("n"), "best.score")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclescope.llm.stored import map_texts, stored
+from cyclescope.llm.stored import map_texts, stored, with_row_key
 from cyclescope.llm.words import PLAIN_WORDS, Words, column_bytes, mix, read_words, text_parts, windows
 from cyclescope.operators.ordering import ordered_positions
 from cyclescope.sources.tables import read_table
@@ -191,8 +191,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Documents with equal word sequences are settled first: the later ones go
     whole, whatever their number, and only the first takes part in the search.
     """
-    # Rows go by a number of their own; written once, or a second reading could number anew.
-    keyed = stored(docs.select(F.monotonically_increasing_id().alias("row_key"), "doc_id", "text"), "keyed")
+    keyed = with_row_key(docs.select("doc_id", "text"), "row_key")
     ranks = stored(ordered_positions(
         keyed.select("row_key", "doc_id"), [F.col("doc_id").asc_nulls_last(), F.col("row_key")], out="rank")
         .select(F.col("row_key").alias("doc_id"), "rank", F.col("doc_id").alias("given_id")), "ranks")

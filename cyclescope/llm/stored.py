@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cyclescope.sources.tables import scratch_dir
 
@@ -26,6 +27,18 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with a bigint ``key`` that is never null and in no two rows the same.
+
+    It is the doc_id, if that is so itself. Otherwise rows are numbered and stored with their
+    number, or a second reading could number them anew.
+    """
+    if dict(docs.dtypes)["doc_id"] in ("tinyint", "smallint", "int", "bigint") and docs.groupBy("doc_id").count().where(
+            "doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(key, F.col("doc_id").cast("bigint"))
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+
+
 def map_texts(
     docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:

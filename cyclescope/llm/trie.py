@@ -105,7 +105,9 @@ def _block_nodes(block: _Paths, before: bytes | None) -> Iterator[pa.RecordBatch
     extends = (length > above) & ~new[np.arange(len(ids)), above]
     continues[extends] = above[extends] + 1
     if before is not None:
-        order, ids, new, length, continues = order[1:] - 1, ids[1:], new[1:], length[1:], continues[1:]
+        # The path above may be longer than all others.
+        order, length, continues = order[1:] - 1, length[1:], continues[1:]
+        ids, new = (cells[1:, :length.max() + 1] for cells in (ids, new))
 
     there = np.arange(ids.shape[1]) <= length[:, None]
     opens = new & there

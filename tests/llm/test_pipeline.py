@@ -47,6 +47,18 @@ def test_contaminated_rows_go_whatever_their_id(spark, docs, tmp_path):
     assert left(got) == sorted(clean, key=str)
 
 
+def test_columns_of_any_name_pass_through(spark):
+    rows = spark.createDataFrame([(1, "a", 7, 8), (2, "a", 9, 10)], "doc_id bigint, text string, ROW_KEY int, row_key_ int")
+    assert [tuple(r) for r in corpus_pipeline.drop_copies(spark, rows, "").collect()] == [(2, "a", 9, 10)]
+
+
+def test_no_documents(spark, docs, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id bigint, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, prose(40, 1))], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs([]), str(tmp_path)).collect() == []
+
+
 def test_all_rows_are_packed_whatever_their_id(spark, docs):
     rows = [(None, "a"), (None, "a"), (5, "b"), (5, "b")]
     assert corpus_pipeline.pack_sequences(spark, docs(rows), "").count() == 4

@@ -65,6 +65,12 @@ def test_one_conversation_and_none(spark):
     check(spark, {})
 
 
+def test_short_conversations_after_a_long_one(spark, monkeypatch):
+    # Made-up turns.
+    monkeypatch.setattr(trie, "CELLS", 1)
+    check(spark, {i: [("user", str(i))] * (9 if i % 3 else i % 2) for i in range(40)})
+
+
 def test_rows_without_conversation_and_repeated_turns(spark):
     # Made-up turns.
     rows = [(None, 1, "user", "lost", "x", 1), (1, 1, "user", "a", "x", 1), (1, 1, "user", "a", "x", 1),
