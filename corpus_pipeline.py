@@ -3,10 +3,13 @@
 Each stage reads what the one before wrote. All but the last return documents
 with their columns as they came; the last returns packed sequences. Rows with a
 null doc_id, or one that other rows have too, are judged one by one like all others.
+Further columns pass through under any name, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,61 +17,62 @@ from cyclescope.llm.contamination import find_contamination
 from cyclescope.llm.exact import exact_duplicates
 from cyclescope.llm.near import near_duplicates
 from cyclescope.llm.packing import pack
-from cyclescope.llm.stored import stored
+from cyclescope.llm.stored import stored, with_row_key
 from cyclescope.llm.toxicity import score_toxicity
 from cyclescope.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, ``row_key``. Ids may be null or repeated,
-    so rows are judged by this key. It is written once, or a second reading could number anew."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-
+def _free_name(columns: list[str]) -> str:
+    """A column name that none of ``columns`` has."""
+    name = "row_key"
+    while name in map(str.lower, columns):
+        name += "_"
+    return name
 
-def _texts(rows: DataFrame) -> DataFrame:
-    """Keyed rows as documents whose ids are unique and not null."""
-    return rows.select(F.col("row_key").alias("doc_id"), "text")
 
+def _without(docs: DataFrame, rejected: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` names.
 
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Keyed ``rows`` without those whose key is a doc_id in ``rejected``, and without the key."""
-    rejected = stored(rejected.select(F.col("doc_id").alias("row_key")), "rejected")
-    return rows.join(rejected, "row_key", "left_anti").select([c for c in rows.columns if c != "row_key"])
+    Ids may be null or repeated, so rows are judged by a key. ``rejected`` gets the
+    rows as documents whose doc_id is that key, and the keys with the ids that were given; it
+    returns the rejected keys as doc_id.
+    """
+    key = _free_name(docs.columns)
+    rows = with_row_key(docs, key)
+    gone = rejected(rows.select(F.col(key).alias("doc_id"), "text"), rows.select(F.col(key).alias("key"), F.col("doc_id").alias("id")))
+    gone = stored(gone.select(F.col("doc_id").alias(key)), "rejected")
+    return rows.join(gone, key, "left_anti").select(docs.columns)
 
 
-def _all_but_one(rows: DataFrame, found: DataFrame, group: str, best: Column) -> DataFrame:
-    """Keys, as doc_id, of all rows but the ``best`` of each group; ``best`` aggregates structs with a row_key."""
-    members = stored(rows.select("row_key", F.col("doc_id").alias("id")).join(
-        found.select(F.col("doc_id").alias("row_key"), F.col(group).alias("group")), "row_key"), "members")
-    kept = members.groupBy("group").agg(best.alias("best")).select("best.row_key")
-    return members.join(kept, "row_key", "left_anti").select(F.col("row_key").alias("doc_id"))
+def _all_but_one(ids: DataFrame, found: DataFrame, group: str, best: Column) -> DataFrame:
+    """Keys, as doc_id, of all rows but the ``best`` of each group; ``best`` aggregates structs with a key."""
+    members = stored(ids.join(found.select(F.col("doc_id").alias("key"), F.col(group).alias("group")), "key"), "members")
+    kept = members.groupBy("group").agg(best.alias("best")).select("best.key")
+    return members.join(kept, "key", "left_anti").select(F.col("key").alias("doc_id"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from ``labels``, doesn't reject."""
-    rows = _keyed(docs)
-    scores = score_toxicity(_texts(rows), docs, read_table(spark, data_dir, "labels"))
-    return _without(rows, scores.where("predicted = 1"))
+    labels = read_table(spark, data_dir, "labels")
+    return _without(docs, lambda texts, ids: score_toxicity(texts, docs, labels).where("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest doc_id."""
-    rows = _keyed(docs)
-    found = exact_duplicates(_texts(rows)).where("group_size > 1")
-    return _without(rows, _all_but_one(rows, found, "keep_id", F.max(F.struct("id", "row_key"))))
+    return _without(docs, lambda texts, ids: _all_but_one(
+        ids, exact_duplicates(texts).where("group_size > 1"), "keep_id", F.max(F.struct("id", "key"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id that isn't null."""
-    rows = _keyed(docs)
-    return _without(rows, _all_but_one(rows, near_duplicates(_texts(rows)), "component_id", F.min(
-        F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key"))))
+    return _without(docs, lambda texts, ids: _all_but_one(
+        ids, near_duplicates(texts), "component_id", F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key"))))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of ``benchmark``."""
-    rows = _keyed(docs)
-    return _without(rows, find_contamination(_texts(rows), read_table(spark, data_dir, "benchmark")).where("contaminated"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return _without(docs, lambda texts, ids: find_contamination(texts, benchmark).where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
