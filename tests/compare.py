@@ -9,17 +9,11 @@ import os
 
 import duckdb
 
-TABLES = (
-    "economies", "series_catalog", "observations", "index_quotes", "yield_curves",
-    "housing_sheets", "html_pages", "outlook_wide", "recession_flags", "roster",
-)
-
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(data_dir)):
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{data_dir}/{file}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
