@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys that would break a primary key: any null part, or two or more rows.
+def key_violations(df: DataFrame, key: Sequence[str], existing: DataFrame | None = None) -> DataFrame:
+    """Keys that would break a primary key: any null part, two or more rows, or a row in ``existing``.
 
-    Returns ``(key..., rows, problem)`` with problem 'null key' or 'repeated key'.
-    The count is a partial aggregation, so a hot key is combined map-side.
+    Returns ``(key..., rows, problem)`` with problem 'null key', 'repeated key' or 'stored key'.
+    The count is a partial aggregation, so a hot key is combined map-side. Of
+    ``existing``, whose own keys are unique, only the range of the new keys is read:
+    the scan skips files and row groups outside it.
     """
     null_part = F.lit(False)
     for k in key:
@@ -21,7 +23,13 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     problem = F.when(null_part, F.lit("null key")).when(
         F.col("rows") > 1, F.lit("repeated key")
     )
-    return counted.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    if existing is not None:
+        ends = df.agg(*[f(k).alias(f"{name}_{i}") for i, k in enumerate(key) for name, f in (("low", F.min), ("high", F.max))]).first()
+        for i, k in enumerate(key):
+            existing = existing.where(F.col(k).between(F.lit(ends[f"low_{i}"]), F.lit(ends[f"high_{i}"])))
+        counted = counted.join(existing.select(*key, F.lit(True).alias("_stored")), list(key), "left")
+        problem = problem.when(F.col("_stored"), F.lit("stored key"))
+    return counted.select(*key, "rows", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:

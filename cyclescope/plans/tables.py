@@ -9,6 +9,7 @@ replace, returning the stored table read back.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,11 @@ class Cleaned(NamedTuple):
 # --- index closes -----------------------------------------------------------------
 
 
-def index_close_rows(quotes: DataFrame) -> Cleaned:
+def index_close_rows(quotes: DataFrame, within: Sequence[str] = ()) -> Cleaned:
     """One close per symbol and UTC date: the first complete row in file, line order.
 
+    With columns to stay ``within``, such as the file name, there is one for each value of theirs.
+
     Rows with a null close go first; a date text that isn't a local timestamp
     with an offset is rejected, and a close too large for the table is reported. Later files (``*_revised.csv`` sorts after
     ``*_daily.csv``) never override an earlier row of the same key.
@@ -70,12 +73,12 @@ def index_close_rows(quotes: DataFrame) -> Cleaned:
     rejects = complete.withColumn("reason", reason).where("reason IS NOT NULL").select(*quotes.columns, "reason")
     first = first_per_key(
         complete.where(F.col("_date").isNotNull()),
-        ["symbol", "_date"],
+        [*within, "symbol", "_date"],
         ["file_name", "line_no"],
         ["close"],
     )
     rows = first.select(
-        "symbol", F.col("_date").alias("date"), as_decimal("close", 14, 6).alias("close")
+        *within, "symbol", F.col("_date").alias("date"), as_decimal("close", 14, 6).alias("close")
     )
     return Cleaned(rows, rejects)
 
@@ -91,12 +94,13 @@ def index_close_table(spark: SparkSession, data_dir: str, target: str | None = N
 # --- yield curves -----------------------------------------------------------------
 
 
-def yield_rows(curves: DataFrame, short: str = "y_1mo", long: str = "y_5yr") -> Cleaned:
+def yield_rows(curves: DataFrame, short: str = "y_1mo", long: str = "y_5yr", within: Sequence[str] = ()) -> Cleaned:
     """Short and long yields and their spread per curve and date.
 
     Rows missing either yield or the date text are dropped first; then a date not
     in MM/dd/yyyy is rejected; then the first row per curve and date wins. Yields
-    too large for the table are reported as well.
+    too large for the table are reported as well. With columns to stay ``within``, such
+    as the file name, one row wins for each value of theirs.
     """
     typed = curves.withColumns(
         {"_short": to_number(short), "_long": to_number(long)}
@@ -112,11 +116,12 @@ def yield_rows(curves: DataFrame, short: str = "y_1mo", long: str = "y_5yr") ->
     rejects = typed.withColumn("reason", reason).where("reason IS NOT NULL").select(*curves.columns, "reason")
     first = first_per_key(
         typed.where(F.col("_date").isNotNull()),
-        ["curve_id", "_date"],
+        [*within, "curve_id", "_date"],
         ["file_name", "line_no"],
         ["_short", "_long"],
     )
     rows = first.select(
+        *within,
         "curve_id",
         F.col("_date").alias("date"),
         as_decimal("_short", 10, 6).alias("yield_1mo"),
