@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclescope.operators.expanding import coefficient_table, fit_expanding
 from cyclescope.operators.metrics import (
     accuracy,
     model_names,
@@ -186,6 +187,12 @@ def _build_study(spark: SparkSession, data_dir: str, ridge: bool) -> Study:
     return Study(spark, panel, split, full, ridge_fits)
 
 
+def staged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled panel, from this session's study if there is one."""
+    key = (spark.sparkContext.applicationId, input_fingerprint(spark, data_dir, STUDY_INPUTS))
+    return _STUDIES[key].panel if key in _STUDIES else stage(labelled_panel(spark, data_dir))
+
+
 # --- outputs ----------------------------------------------------------------------
 
 
@@ -421,6 +428,31 @@ def spread_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per penalised model and year, how well the model fitted on all earlier years classed the year's quarters.
+
+    Unlike the random split, no score here uses figures from after the year that it judges.
+    """
+    return backtest_years(staged_panel(spark, data_dir).withColumn("year", F.substring("quarter", 1, 4).cast("int")))
+
+
+def backtest_years(panel: DataFrame) -> DataFrame:
+    """``walk_forward_backtest`` of rows that have their ``year``."""
+    features = MODELS["all"]
+    fits = fit_expanding(panel, MODELS, LABEL, "year", penalty=1.0 / RIDGE_C)
+    weights = coefficient_table(panel.sparkSession, fits, features)
+    score = F.col("intercept")
+    for f in features:
+        score = score + F.col(f"w_{f}") * F.col(f)
+    p = 1 / (1 + F.exp(-score))
+    # One row per model and year: as many as the calendar has, whatever the panel's size.
+    tested = panel.join(F.broadcast(weights), F.col("year") == F.col("period")).withColumn("p", p)
+    right = (F.col("p") > 0.5) == (F.col(LABEL) == 1)
+    return tested.groupBy("model", "year", "train_rows", "train_positives").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col(LABEL) == 1).alias("test_positives"),
+        F.sum(right.cast("bigint")).alias("correct"), F.avg((F.col("p") - F.col(LABEL)) ** 2).alias("brier"))
+
+
 # --- reference SQL (DuckDB) over the raw tables -----------------------------------
 
 STRATIFIED_SPLIT_SQL = f"""WITH {LABELLED_PANEL_CTE},
