@@ -34,7 +34,7 @@ def _counter(tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return count
 
 
-def _commit_file(spark: SparkSession, path: str, batch: int):
+def _commit_file(spark: SparkSession, path: str, batch: int | str):
     file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/commits/{batch}")
     return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), file
 
@@ -47,13 +47,14 @@ def commit_changes(changes: DataFrame, path: str, batch: int, tokenizer: str) ->
     tokens but count as documents; rows with another or no change_type add
     nothing; other columns are ignored. An empty batch is committed as well.
 
-    The batch's sums go to a folder of their own. A commit file then names that
-    folder, and only the first to create the file succeeds. A batch that is
-    repeated, even while its first run is still at work, counts once.
+    The batch's sums go to a folder of their own, which the batch's commit file then
+    names. The file appears with its content, by a rename, so a run that stops at any
+    point counts not at all and can be repeated; an empty file counts as none. A batch has one file, so
+    runs of it at the same time count once.
     """
     spark = changes.sparkSession
     store, commit = _commit_file(spark, path, batch)
-    if store.exists(commit):
+    if store.exists(commit) and store.getFileStatus(commit).getLen():
         return False
     sign = F.coalesce(*[F.when(F.col("change_type") == kind, F.lit(x)) for kind, x in SIGNS.items()])
     attempt = uuid.uuid4().hex
@@ -62,14 +63,16 @@ def commit_changes(changes: DataFrame, path: str, batch: int, tokenizer: str) ->
      .groupBy("source", "lang", "tokenizer")
      .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens"))
      .write.parquet(f"{path.rstrip('/')}/sums/attempt={attempt}"))
-    try:
-        out = store.create(commit, False)
-    except Exception:
-        if store.exists(commit):
-            return False
-        raise
+    _, new = _commit_file(spark, path, f"_{attempt}")  # readers skip names that begin so
+    out = store.create(new, False)
     out.write(attempt.encode())
     out.close()
+    files, context = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    how = getattr(files, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(how, 1)
+    options[0] = how.OVERWRITE
+    files.FileContext.getFileContext(store.getUri(), context).rename(
+        store.makeQualified(new), store.makeQualified(commit), options)
     return True
 
 

@@ -139,7 +139,7 @@ def test_preferences_share_their_prompt(spark):
              (1, "rejected", 1, "assistant", "what"), (1, "rejected", 2, "user", None),
              (2, "chosen", 0, None, None), (2, "rejected", 0, None, None), (None, "chosen", 0, "user", "lost")]
     rows = spark.createDataFrame(turns, "pair_id bigint, side string, turn bigint, role string, text string")
-    got = {tuple(r) for r in preferences.format_preferences(rows).collect()}
+    got = {tuple(r)[:6] for r in preferences.format_preferences(rows).collect()}
     assert got == {
         (1, "prompt", 0, "user", "<|user|>\nhi<|end|>\n", False),
         (1, "chosen", 1, "assistant", "<|assistant|>\nhello<|end|>\n", True),
@@ -148,6 +148,41 @@ def test_preferences_share_their_prompt(spark):
         (2, "prompt", 0, None, "<||>\n<|end|>\n", False)}
 
 
+def test_no_turn_of_a_preference_pair_is_lost(spark):
+    # Made-up chat turns, several under one number; compared with the longest common prefix of sorted lists.
+    draw = random.Random(3)
+    said = [("user", "a"), ("user", None), (None, "b"), ("assistant", "c"), ("assistant", "")]
+    turns = {(pair, side): {(draw.randrange(4), *draw.choice(said)) for _ in range(draw.randrange(7))}
+             for pair in range(60) for side in ("chosen", "rejected")}
+    turns |= {(pair, "rejected"): turns[pair, "chosen"] | {(9, "assistant", "end")} for pair in range(0, 60, 3)}
+    expected = set()
+    for pair in range(60):
+        key = lambda t: (t[0], t[1] is not None, t[1] or "", t[2] is not None, t[2] or "")
+        sides = {side: sorted(turns[pair, side], key=key) for side in ("chosen", "rejected")}
+        common = 0
+        while common < min(map(len, sides.values())) and sides["chosen"][common] == sides["rejected"][common]:
+            common += 1
+        expected |= {(pair, "prompt", *t) for t in sides["chosen"][:common]}
+        expected |= {(pair, side, *t) for side in sides for t in sides[side][common:]}
+    rows = [(pair, side, *t, "x", 1) for (pair, side), given in turns.items() for t in given for _ in range(2)]
+    table = spark.createDataFrame(rows, "pair_id bigint, side string, turn bigint, role string, text string, part string, place int")
+    got = preferences.format_preferences(table).collect()
+    assert len(got) == len(expected)
+    assert {(r.pair_id, r.part, r.turn, r.role) for r in got} == {e[:4] for e in expected}
+    assert {(r.pair_id, r.part, r.turn, r.content) for r in got} == {
+        (*e[:3], f"<|{e[3] or ''}|>\n{e[4] or ''}<|end|>\n") for e in expected}
+    assert preferences.format_preferences(table.limit(0)).collect() == []
+
+
+def test_a_batch_whose_run_stopped_is_counted_when_repeated(spark, tmp_path):
+    rows = spark.createDataFrame([("insert", "web", "en", "one two")], "change_type string, source string, lang string, text string")
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "1").touch()  # what a run leaves that stops between creating and filling the file
+    assert token_totals.commit_changes(rows, str(tmp_path), 1, TOKENIZER)
+    assert not token_totals.commit_changes(rows, str(tmp_path), 1, TOKENIZER)
+    assert [r.documents for r in token_totals.token_totals(spark, str(tmp_path)).collect()] == [1]
+
+
 def test_toxicity_ignores_mentions_of_groups(spark, docs):
     # Made-up sentences: one group is named mostly beside insults.
     rows, labels = list(ODD), []
