@@ -20,7 +20,6 @@ from cyclescope.functions.scalars import (
     to_number,
     utc_date,
     year_start,
-    yield_spread,
 )
 
 __all__ = [
@@ -43,5 +42,4 @@ __all__ = [
     "to_number",
     "utc_date",
     "year_start",
-    "yield_spread",
 ]

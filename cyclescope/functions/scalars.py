@@ -146,11 +146,6 @@ def as_float32(c: Column | str) -> Column:
     return _col(c).cast("float")
 
 
-def yield_spread(long: Column | str, short: Column | str) -> Column:
-    """Long tenor minus short tenor; negative means the curve is inverted."""
-    return _col(long).cast("double") - _col(short).cast("double")
-
-
 def null_if_blank(c: Column | str) -> Column:
     """Empty text becomes null; other text is kept as given."""
     c = _col(c)

@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_leading(df: DataFrame, n: int) -> DataFrame:
-    """Keep the first n columns, shedding stray trailing cells of ragged files."""
-    return df.select(df.columns[:n])
-
-
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Lower-case every column name."""
     return df.toDF(*[c.lower() for c in df.columns])

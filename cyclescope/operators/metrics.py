@@ -137,6 +137,7 @@ def roc_auc_binned(
     The bins' edges are approximate quantiles, so every bin holds about the same
     number of rows however the scores cluster, and rows in one bin count as tied.
     The running sum over the bins is small and needs no sorting of the scores.
+    ``bins`` in the result is how many have rows: fewer than asked for if scores repeat.
     """
     valid = scored.where(F.col(score).isNotNull())
     shares = [i / bins for i in range(1, bins)]
@@ -149,7 +150,8 @@ def roc_auc_binned(
         F.count_if(F.col(label) == 0).alias("fp"),
     )
     auc = _auc_from_steps(steps, "_bin", class_totals(scored, models, label), window=True)
-    return auc.withColumn("bins", F.lit(bins))
+    used = steps.groupBy("model").agg(F.count(F.lit(1)).cast("int").alias("bins"))
+    return auc.join(used, "model", "left").withColumn("bins", F.coalesce("bins", F.lit(0)))
 
 
 def model_names(spark, names: Sequence[str]) -> DataFrame:

@@ -130,8 +130,15 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to a table, matching columns by name to the stored order."""
-    df.write.mode("append").parquet(path)
+    """Append rows to a table whose columns have the same names and types, in any order.
+
+    For keyed tables, or rows that must appear with others, see ``versions.TableSet``.
+    """
+    columns = lambda schema: {f.name: f.dataType.simpleString() for f in schema.fields}
+    stored = df.sparkSession.read.parquet(path).schema
+    if columns(df.schema) != columns(stored):
+        raise ValueError(f"{path}: {columns(df.schema)} can't be added to {columns(stored)}")
+    df.select(*stored.names).write.mode("append").parquet(path)
 
 
 PARTITION = "part_year"

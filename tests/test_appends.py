@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from inputs import DATA_ROOT, data_dir
-from cyclescope.plans import appends
+from cyclescope.plans import appends, web
 from cyclescope.plans.tables import index_close_rows
 from cyclescope.sources.store import KeyViolationError
 from cyclescope.sources.versions import CommitConflictError, SchemaMismatchError, TableSet
@@ -151,3 +151,21 @@ def test_students_keep_their_ids(spark, tmp_path):
     assert assert_same_rows(got, data, appends.STUDENT_REGISTER_SQL) > len(early)
     assert early.items() <= {r.student: r.id for r in got.collect()}.items()
     assert tables.read("quarantine").count() + tables.read("lines").count() == roster.count()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_newest_page_gives_the_figure(spark, tmp_path, dataset):
+    data, tables = os.path.join(DATA_ROOT, dataset), TableSet(spark, str(tmp_path / "set"))
+    pages = spark.read.parquet(f"{data}/html_pages.parquet")
+    web.add_pages(tables, pages.where("page_id % 3 = 1"))  # pages come in any order
+    got = {(r.source, r.date): tuple(r)[2:] for r in web.web_series_table(spark, data, str(tmp_path / "set")).collect()}
+    version = tables.version
+    web.web_series_table(spark, data, str(tmp_path / "set"))
+    assert tables.version == version == 2
+    about = {r.page_id: (r.url.split("?")[0], r.fetched_at) for r in pages.collect()}
+    shown = defaultdict(list)
+    for r in web.observation_rows(web.html_table_rows(spark, data)).rows.collect():
+        source, fetched = about[r.page_id]
+        shown[source, r.date].append((fetched, r.page_id, -r.row_idx, r.value))
+    assert got == {key: (max(rows)[3], max(rows)[1], len({r[1] for r in rows}), len({r[3] for r in rows}))
+                   for key, rows in shown.items()}
