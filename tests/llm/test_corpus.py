@@ -55,6 +55,31 @@ def test_contamination(spark, docs, monkeypatch):
     assert not any(r.contaminated for r in contamination.find_contamination(docs(rows), benchmark.limit(0)).collect())
 
 
+def test_longest_runs():
+    draw = np.random.default_rng(5)
+    for _ in range(200):
+        texts, items = (np.r_[draw.integers(0, 3, draw.integers(1, 30)), 0] for _ in range(2))
+        expected = []
+        for i in range(len(texts)):
+            best = 0
+            for j in range(len(items)):
+                k = 0
+                while i + k < len(texts) and j + k < len(items) and texts[i + k] == items[j + k] > 0:
+                    k += 1
+                best = max(best, k)
+            expected.append(best)
+        assert contamination.longest_runs(texts, items).tolist() == expected
+
+
+def test_contamination_by_one_repeated_word(spark, docs):
+    benchmark = spark.createDataFrame([(1, "so " * 10_000), (2, "so " * 9), (3, "so it goes")], "item_id bigint, text string")
+    rows = [(1, "so " * 10_000), (2, "well " + "so " * 20 + "it goes"), (3, "so " * 8)]
+    got = {r.doc_id: r for r in contamination.find_contamination(docs(rows), benchmark).collect()}
+    assert [(got[i].n_hit, got[i].item_ids, got[i].longest_match) for i in (1, 2, 3)] == [
+        (10_000, ["1", "2"], 10_000), (22, ["1", "2", "3"], 20), (0, [], 0)]
+    assert [tuple(x) for x in got[2].spans] == [(1, 23)]
+
+
 def test_sharding(spark, docs, tmp_path):
     rows = ODD + [(None, "no id"), (None, "no id")] + [(i, "x" * (i % 700)) for i in range(100, 2000)]
     got = sharding.shard_documents(docs(rows), str(tmp_path / "map")).collect()
