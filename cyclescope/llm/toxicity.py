@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclescope.llm.stored import map_texts, stored
@@ -21,6 +21,8 @@ from cyclescope.sources.tables import read_table
 
 #: Labelled rows that the model is fitted on, at most. They are drawn by a hash of doc_id.
 TRAINING_ROWS = 20_000
+#: Features of all training rows together, at most; they take four bytes each. Rows beyond are left out.
+TRAINING_FEATURES = 30_000_000
 #: Bits of a feature's number, and bytes in the beginning of a word.
 FEATURE_BITS, STEM_BYTES = 20, 5
 #: Passes over the training rows, learning rate, and weights of the penalties.
@@ -80,8 +82,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own.append(np.unique(features[:, a:b]))
             other.append(np.unique(swapped[:, a:b]) if named[a:b].any() else own[-1][:0])
         yield pa.RecordBatch.from_arrays(
-            [part["toxic"], pa.array(own, pa.list_(pa.int32())), pa.array(other, pa.list_(pa.int32()))],
-            names=["toxic", "features", "swapped"])
+            [part["drawn"], part["toxic"], pa.array(own, pa.list_(pa.int32())), pa.array(other, pa.list_(pa.int32()))],
+            names=["drawn", "toxic", "features", "swapped"])
 
 
 def fit(examples: pa.Table) -> np.ndarray:
@@ -144,16 +146,23 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame) -> D
 
     ``score`` is the probability of a toxic label and ``predicted`` is 1 from 0.5 on.
     The model learns from at most ``TRAINING_ROWS`` texts of ``labelled`` (doc_id, text)
-    with a 0 or 1 in ``labels`` (doc_id, toxic) that aren't held out; ids, languages
-    and sources never enter a score. Null and empty texts have no features and
+    with a 0 or 1 in ``labels`` (doc_id, toxic) that aren't held out, and from no more than have
+    ``TRAINING_FEATURES``. It takes them in the order of a hash of doc_id, so scores don't depend
+    on how the rows are stored; ids, languages and sources never enter a score. Null and empty texts have no features and
     score what all texts have in common. Repeated rows and null doc_ids are
     scored like others. Other columns are ignored. An empty table gives no rows.
     """
     drawn = stored(
         labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "labels")
-    examples = map_texts(
-        labelled.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text"), _examples, "toxic int, features array<int>, swapped array<int>").toArrow()
+    examples = stored(map_texts(
+        labelled.select("doc_id", "text").join(drawn, "doc_id").select(F.xxhash64("doc_id").alias("drawn"), "toxic", "text"),
+        _examples, "drawn bigint, toxic int, features array<int>, swapped array<int>"), "examples")
+    order = ["drawn", "toxic", "features", "swapped"]
+    sizes = examples.groupBy("drawn").agg(F.sum(F.size("features") + F.size("swapped")).alias("size"))
+    fitting = sizes.withColumn("total", F.sum("size").over(Window.orderBy("drawn"))).where(
+        F.col("total") <= TRAINING_FEATURES).select("drawn")
+    examples = examples.join(fitting, "drawn", "left_semi").orderBy(order).toArrow()
     weights = docs.sparkSession.sparkContext.broadcast(fit(examples))
     return map_texts(docs.select("doc_id", "text"), _scorer(weights), "doc_id bigint, score double").select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",

@@ -225,3 +225,6 @@ def test_toxicity_ignores_mentions_of_groups(spark, docs):
     assert got[10].held_out == (zlib.crc32(b"10") % 5 == 0)
     assert abs(got[5000].score - got[5001].score) < 0.05
     assert len(got) == len(rows) and all(0 <= r.score <= 1 for r in got.values())
+    again = toxicity.score_toxicity(
+        table, docs(rows[::-1]).repartition(16), spark.createDataFrame(labels[::-1], "doc_id bigint, toxic int").repartition(3))
+    assert {r.doc_id: r.score for r in again.collect()} == {i: r.score for i, r in got.items()}
