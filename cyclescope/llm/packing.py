@@ -1,4 +1,4 @@
-"""Batches of similar length: bucket boundaries that waste the least padding.
+"""Batches of token sequences of similar length: bucket boundaries that waste the least padding.
 
 A batch is padded to its bucket's boundary. The boundaries come from dynamic
 programming over the histogram of all sequence lengths, which finds the best
@@ -7,26 +7,45 @@ choice and not just a good one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import os
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclescope.llm.stored import stored
+from cyclescope.llm.records import END_ID, TOKENIZER
+from cyclescope.llm.stored import map_texts, stored
+from cyclescope.llm.tokens import encoder
+from cyclescope.llm.words import text_parts
 from cyclescope.sources.tables import read_table
 
 #: Longest sequence in tokens; a longer document is cut into several.
 CONTEXT = 8192
 #: Buckets, and tokens in a batch with its padding.
 BUCKETS, BATCH_TOKENS = 16, 1 << 19
-#: Sequences that one task numbers at a time.
-SLICE_ROWS = 100_000
-
-
-def byte_tokens() -> Column:
-    """Tokens of a byte-level model: the text's UTF-8 bytes and an end mark."""
-    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+#: Tokens, about, whose sequences one task numbers.
+SLICE_TOKENS = 1 << 23
+
+
+def _cutter(tokenizer: str, context: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_parts(batches):
+            ids, bounds = encoder(tokenizer).encode(batch["text"])
+            ids = np.insert(ids.astype(np.int32), bounds[1:], END_ID)
+            first = bounds + np.arange(len(bounds))
+            size = np.diff(first)
+            parts = -(-size // context)
+            doc = np.repeat(np.arange(len(size)), parts)
+            part = np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)
+            start = part * context
+            cuts = np.r_[first[doc] + start, first[-1]].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(doc)), pa.array(part, pa.int32()), pa.array(start),
+                 pa.array(np.diff(cuts)), pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids))],
+                names=["doc_id", "part", "start", "length", "ids"])
+    return cut
 
 
 def boundaries(histogram: Mapping[int, int], buckets: int = BUCKETS) -> list[int]:
@@ -58,45 +77,46 @@ def boundaries(histogram: Mapping[int, int], buckets: int = BUCKETS) -> list[int
     return out[::-1]
 
 
-def pack(docs: DataFrame, tokens: Column | None = None, context: int = CONTEXT, buckets: int = BUCKETS,
+def pack(docs: DataFrame, tokenizer: str | None = None, context: int = CONTEXT, buckets: int = BUCKETS,
          batch_tokens: int = BATCH_TOKENS) -> DataFrame:
-    """One row per sequence: doc_id, part, start, length, bucket, batch, place.
+    """One row per sequence: doc_id, part, start, length, ids, bucket, batch, place.
 
-    A document of up to ``context`` tokens is one sequence; a longer one is cut every
-    ``context`` tokens, so no token is lost. ``bucket`` is the length that the sequence
-    is padded to; sequences of one bucket and ``batch`` are trained together, at
-    their ``place``. A batch holds as many as fit into ``batch_tokens``, one at least;
+    ``ids`` are the token ids of a document and ``END_ID``. Up to ``context`` of them are
+    one sequence; a longer document is cut every ``context`` ids, so no token is
+    lost: its parts joined in order are all its ids. ``bucket`` is the length that the
+    sequence is padded to; sequences of one bucket and ``batch`` are trained together,
+    at their ``place``. A batch holds as many as fit into ``batch_tokens``, one at least;
     only the last batch of a bucket may hold fewer.
 
-    ``tokens`` gives a document's length, by default ``byte_tokens()``; null and
-    empty texts are then a lone end mark. Documents with null or no tokens have
-    no sequence. Null and repeated doc_ids and repeated rows are packed like
-    others. Other columns are ignored. An empty table gives no rows.
+    ``tokenizer`` is the path of a tokenizer file that every executor can read, by
+    default ``TOKENIZER`` in the folder that TOKENIZER_DIR names. Null and empty texts
+    are a lone ``END_ID``. Null and repeated doc_ids and repeated rows are packed like
+    others. Other columns are ignored. An empty table gives no rows. Which
+    batch a sequence is in also depends on how the table is split into files.
     """
-    length = F.least(F.lit(context), F.col("tokens") - F.col("part") * context)
-    rows = stored(
-        docs.select("doc_id", (byte_tokens() if tokens is None else tokens).alias("tokens")).where("tokens > 0")
-        .select("doc_id", "tokens", F.explode(F.sequence(
-            F.lit(0), F.floor((F.col("tokens") - 1) / context).cast("int"))).alias("part"))
-        .select("doc_id", "part", (F.col("part").cast("bigint") * context).alias("start"),
-                length.cast("int").alias("length")), "sequences")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    rows = stored(map_texts(
+        docs.select("doc_id", "text"), _cutter(tokenizer, context),
+        "doc_id bigint, part int, start bigint, length int, ids array<int>",
+    ).withColumn("row", F.monotonically_increasing_id()), "sequences")
     histogram = {r.length: r["count"] for r in rows.groupBy("length").count().collect()}
     limits = boundaries(histogram, buckets) or [context]
     bucket = F.element_at(F.filter(F.lit(limits), lambda limit: limit >= F.col("length")), 1)
-    slices = 1 + sum(histogram.values()) // SLICE_ROWS
-    order = F.xxhash64("doc_id", "part")
-    rows = rows.select("*", bucket.alias("bucket"), F.pmod(order, F.lit(slices)).alias("slice"))
+    slices = 1 + sum(length * count for length, count in histogram.items()) // SLICE_TOKENS
+    # Rows without an id, or with the same, are spread by their number.
+    order = F.xxhash64("doc_id", "part", "row")
+    rows = rows.select("*", bucket.alias("bucket"), order.alias("order"), F.pmod(order, F.lit(slices)).alias("slice"))
     # Sequences are numbered within slices; a slice starts where those before it end.
     cells = rows.groupBy("bucket", "slice").count().select("bucket", "slice", (F.sum("count").over(
         Window.partitionBy("bucket").orderBy("slice")) - F.col("count")).alias("before"))
-    number = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy(order, "doc_id", "part")) - 1
+    number = F.row_number().over(Window.partitionBy("bucket", "slice").orderBy("order", "row")) - 1
     each = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket")))
     return rows.withColumn("number", number).join(cells, ["bucket", "slice"]).withColumn(
         "number", F.col("number") + F.col("before")).select(
-        "doc_id", "part", "start", "length", "bucket", F.floor(F.col("number") / each).alias("batch"),
+        "doc_id", "part", "start", "length", "ids", "bucket", F.floor(F.col("number") / each).alias("batch"),
         (F.col("number") % each).cast("int").alias("place"))
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket, batch and place of every sequence of the whole ``documents`` table."""
+    """Token ids, bucket, batch and place of every sequence of the whole ``documents`` table."""
     return pack(read_table(spark, data_dir, "documents"))

@@ -105,9 +105,17 @@ def test_bucket_boundaries_are_optimal():
 
 
 def test_packing_keeps_every_token(docs):
-    rows = ODD + [(None, "no id")] * 2 + [(i, "x" * (i * 37 % 900)) for i in range(100, 400)]
-    got = packing.pack(docs(rows), context=512, buckets=4, batch_tokens=2048).collect()
-    assert sum(r.length for r in got) == sum(len((t or "").encode()) + 1 for _, t in rows)
+    from tokenizers import Tokenizer
+
+    rows = ODD + [(None, "no id")] * 2 + [(i, prose(i * 37 % 400, i)) for i in range(100, 400)]
+    got = packing.pack(docs(rows), TOKENIZER, context=512, buckets=4, batch_tokens=2048).collect()
+    tokenizer, ids = Tokenizer.from_file(TOKENIZER), collections.defaultdict(list)
+    for r in sorted(got, key=lambda r: (r.doc_id or -1, r.part)):
+        assert len(r.ids) == r.length and (r.doc_id is None or len(ids[r.doc_id]) == r.start)
+        ids[r.doc_id] += r.ids
+    encoded = [(i, tokenizer.encode(t or "", add_special_tokens=False).ids + [records.END_ID]) for i, t in rows]
+    assert {i: x for i, x in ids.items() if i is not None} == {i: x for i, x in encoded if i is not None}
+    assert ids[None] == encoded[len(ODD)][1] * 2
     assert all(r.length <= r.bucket <= 512 for r in got)
     batches = collections.defaultdict(list)
     for r in got:
