@@ -3,8 +3,9 @@
 The index has one entry per different text, in buckets that own ranges of hash
 values. An overfull bucket is split in two, again and again, by one more leading
 bit of the hash; the directory, as long as its deepest bucket needs, leads from
-leading bits to buckets. Texts under one hash form a chain and are told apart by
-their bytes.
+leading bits to buckets. Texts whose hash came up more than once go to the task that
+owns their bucket. There they are compared byte by byte, and different texts under one
+hash form a chain.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclescope.llm.stored import stored
+from cyclescope.llm.stored import stored, with_row_key
 from cyclescope.sources.tables import read_table
 
-#: Hash values that a bucket holds before it is split.
-BUCKET_KEYS = 50_000
+#: Hash values that a bucket holds before it is split. One task compares their texts.
+BUCKET_KEYS = 5_000
 #: Bits by which buckets may be deeper than evenly spread hash values need.
 SPARE_BITS = 5
+#: Shares in which the copies of a text are summed up before its owner gets them.
+SHARES = 64
 
 
 def directory(keys: DataFrame, bucket_keys: int = BUCKET_KEYS) -> tuple[DataFrame, int]:
@@ -49,36 +52,33 @@ def exact_duplicates(docs: DataFrame, bucket_keys: int = BUCKET_KEYS) -> DataFra
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256, bucket.
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts the
-    row with the largest doc_id stays. ``doc_id`` must be unique and not null; other
-    columns are ignored. An empty table gives no rows.
+    row with the largest doc_id stays, and one of them if several have it; a row without
+    doc_id stays only if no equal text has one, and ``keep_id`` is null then. Other columns
+    are ignored. An empty table gives no rows.
 
-    Equal texts are summed up in each task before they are brought together, so a
-    text that a third of all rows share is one entry like any other.
+    Equal texts are summed up in ``SHARES`` before they reach the owner of their bucket,
+    so a text that a third of all rows share is a few entries there.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
-    rows = stored(docs.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256")), "hashes")
-    same = ["key", "text_sha256"]
-    entries = stored(rows.groupBy(same).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")),
-                     "entries")
-
-    # Bytes are compared only where a hash value came up more than once.
-    again = stored(entries.groupBy("key").agg(F.sum("group_size").alias("rows")).where("rows > 1").select("key"),
-                   "again")
-    texts = docs.join(again, "key", "left_semi").groupBy("key", "text").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    chained = texts.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size").withColumn(
-        "link", F.row_number().over(Window.partitionBy("key").orderBy("text_sha256", "keep_id")))
-    single = entries.join(again, "key", "left_anti").withColumn("link", F.lit(1))
-
-    slots, bits = directory(entries.select("key").distinct(), bucket_keys)
-    slot = F.shiftrightunsigned("key", 64 - bits)
-    index = stored(
-        single.unionByName(chained).withColumn("slot", slot).join(slots, "slot")
-        .select("bucket", *same, "link", "keep_id", "group_size")
-        .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key", "link"), "index")
-    return rows.join(index, same).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256",
-        "bucket")
+    docs = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "row").select(
+        F.struct("doc_id", "row").alias("id"), "text", F.xxhash64("text").alias("key"))
+    rows = stored(docs.select("id", "key", F.sha2("text", 256).alias("text_sha256")), "hashes")
+    keys = stored(rows.groupBy("key").agg(
+        F.count("*").alias("group_size"), F.max("id").alias("keep"), F.max("text_sha256").alias("text_sha256")), "keys")
+    slots, bits = directory(keys, bucket_keys)
+    slot = F.shiftrightunsigned("key", 64 - bits).alias("slot")
+    owners = stored(keys.select("*", slot).join(slots, "slot").drop("slot", "depth"), "owners")
+
+    shares = docs.join(owners.where("group_size > 1").select("key", "bucket"), "key").groupBy(
+        F.pmod(F.xxhash64("id"), F.lit(SHARES)).alias("share"), "bucket", "key", "text").agg(
+        F.max("id").alias("keep"), F.count("*").alias("rows"))
+    compared = shares.repartition("bucket").groupBy("bucket", "key", "text").agg(
+        F.max("keep").alias("keep"), F.sum("rows").alias("group_size"))
+    entry = ["bucket", "key", "text_sha256", "keep", "group_size"]
+    index = stored(compared.withColumn("text_sha256", F.sha2("text", 256)).select(entry).unionByName(
+        owners.where("group_size = 1").select(entry)), "index")
+    return rows.join(index, ["key", "text_sha256"]).select(
+        "id.doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("id.row") == F.col("keep.row")).alias("kept"),
+        "text_sha256", "bucket")
 
 
 def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,16 @@ def test_exact_duplicates(docs):
     assert exact_duplicates(docs([])).count() == 0
 
 
+def test_exact_duplicates_with_null_and_repeated_ids(docs):
+    rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (2, "c"), (2, "d"), (None, None), (3, "")]
+    got = sorted((r.text_sha256[:4], r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in exact_duplicates(docs(rows)).collect())
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()[:4]
+    assert got == sorted([
+        (sha("a"), 0, 1, 3, False), (sha("a"), 1, 1, 3, False), (sha("a"), 1, 1, 3, True), (sha("b"), 0, 0, 2, False),
+        (sha("b"), 0, 0, 2, True), (sha("c"), 2, 2, 1, True), (sha("d"), 2, 2, 1, True), (sha(""), 0, 3, 2, False),
+        (sha(""), 3, 3, 2, True)])
+
+
 def test_directory_splits_until_buckets_fit(spark):
     keys = spark.range(3000).selectExpr("xxhash64(id) AS key").union(
         spark.range(500).selectExpr("id * 1000 AS key"))
