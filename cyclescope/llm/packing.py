@@ -27,11 +27,13 @@ CONTEXT = 8192
 BUCKETS, BATCH_TOKENS = 16, 1 << 19
 #: Tokens, about, whose sequences one task numbers.
 SLICE_TOKENS = 1 << 23
+#: Bytes of text that a task encodes at a time; a longer text stands alone.
+ENCODED_BYTES = 1 << 20
 
 
 def _cutter(tokenizer: str, context: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_parts(batches):
+        for batch in text_parts(batches, size=ENCODED_BYTES):
             ids, bounds = encoder(tokenizer).encode(batch["text"])
             ids = np.insert(ids.astype(np.int32), bounds[1:], END_ID)
             first = bounds + np.arange(len(bounds))
