@@ -212,11 +212,12 @@ YIELD_MEASURES = {
 }
 
 
-def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_panel(spark: SparkSession, data_dir: str, every_year: bool = False) -> DataFrame:
     """Area panel: index spine with growth, yields, sentiment and oil attached.
 
     Measures are the FLOAT rollups widened to double and rounded to two places,
     ties to even. Annual growth and housing aren't part of it and aren't read.
+    ``every_year`` keeps the year that the study leaves out.
     """
     index, yields = (
         rollup(cleaned(read_table(spark, data_dir, table)).rows, source)
@@ -225,7 +226,9 @@ def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
             (yield_rows, "yield_curves", ROLLUP_SOURCES[2]),
         )
     )
-    spine = index_spine(index).where(label_year("quarter") != F.lit(PANEL_EXCLUDED_YEAR))
+    spine = index_spine(index)
+    if not every_year:
+        spine = spine.where(label_year("quarter") != F.lit(PANEL_EXCLUDED_YEAR))
     panel = _attach(spine, series_quarters(load_current(spark, data_dir, PANEL_SERIES)), "", {
         "gdp_pct_change_quarterly": "gdp_pct_change_quarterly",
         "consumer_sentiment": "avg_consumer_sentiment",
