@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cyclescope.llm.components import components
 from cyclescope.llm.stored import map_texts, stored
-from cyclescope.llm.words import FOLDED_WORDS, mix, read_words, text_parts, windows
+from cyclescope.llm.words import FOLDED_WORDS, SMALL_PART_BYTES, mix, read_words, text_parts, windows
 from cyclescope.sources.tables import read_table
 
 #: Words in a shingle.
@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_parts(batches):
+    for part in text_parts(batches, size=SMALL_PART_BYTES):
         sets = shingle_sets(part["text"])
         marks = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets])
         marks = marks.astype(np.uint64).reshape(-1, 2).view(np.int64)

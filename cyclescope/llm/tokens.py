@@ -10,17 +10,24 @@ import pyarrow as pa
 
 from cyclescope.llm.words import column_bytes, read_words, splitter
 
-#: Different words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 4_000_000
+#: Different words whose ids a worker remembers; beyond that it drops those it met only once.
+REMEMBERED = 300_000
 #: Characters at which words are parted. Every tokenizer takes them as white space.
 _SPACES = splitter(b" \t\n\r")
 
 
+def _spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Positions of runs that begin at ``start``, one run after the other."""
+    ends = np.cumsum(size)
+    return np.arange(size.sum()) + np.repeat(start - (ends - size), size)
+
+
 class Encoder:
     """Encodes columns of texts with the ``tokenizers`` library.
 
     A tokenizer that drops white space encodes each word by itself, so a worker
-    remembers the ids of words it has met. Any other gets whole texts.
+    remembers the ids of words it has met. Most different words of a large corpus come
+    once, so only words that come again are remembered for long. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, path: str):
@@ -33,12 +40,18 @@ class Encoder:
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         probe = ["Ab", "é,", "c's", "1"]
         self.by_word = self._encode(["\n".join(probe) + " " + "\t".join(probe)])[0] == sum(self._encode(probe * 2), [])
-        self._forget()
-
-    def _forget(self) -> None:
         self.names = np.empty(0, np.uint64)
         self.start = self.size = np.empty(0, np.int64)
         self.ids = np.empty(0, self.kind)
+        self.again = np.empty(0, bool)
+
+    def _drop_rare(self) -> None:
+        """Forget the words that didn't come again since this was last called."""
+        start, self.size = self.start[self.again], self.size[self.again]
+        self.ids = self.ids[_spread(start, self.size)]
+        self.start = np.cumsum(self.size) - self.size
+        self.names = self.names[self.again]
+        self.again = np.zeros(len(self.names), bool)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         # The library's results are many times larger than the ids, so few are alive at a time.
@@ -55,6 +68,7 @@ class Encoder:
         self.names = names[order]
         self.start = np.concatenate([self.start, start])[order]
         self.size = np.concatenate([self.size, size])[order]
+        self.again = np.concatenate([self.again, np.zeros(len(size), bool)])[order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the n + 1 bounds of the texts' shares of them."""
@@ -66,7 +80,8 @@ class Encoder:
         data, _ = column_bytes(texts)
         names, first, which = np.unique(words.name, return_index=True, return_inverse=True)
         if len(self.names) > REMEMBERED:
-            self._forget()
+            self._drop_rare()
+        self.again |= np.isin(self.names, names, assume_unique=True)
         new = np.flatnonzero(~np.isin(names, self.names, assume_unique=True))
         if len(new):
             raw = data.tobytes()
@@ -74,9 +89,7 @@ class Encoder:
                 words.start[first[new]].tolist(), words.stop[first[new]].tolist())])
         known = np.searchsorted(self.names, names)
         size = self.size[known][which]
-        ends = np.r_[0, np.cumsum(size)]
-        at = np.arange(ends[-1]) + np.repeat(self.start[known][which] - ends[:-1], size)
-        return self.ids[at], ends[words.first]
+        return self.ids[_spread(self.start[known][which], size)], np.r_[0, np.cumsum(size)][words.first]
 
 
 @lru_cache(maxsize=2)

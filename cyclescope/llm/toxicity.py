@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclescope.llm.stored import map_texts, stored
-from cyclescope.llm.words import LETTER_WORDS, Words, column_bytes, mix, read_words, text_parts
+from cyclescope.llm.words import LETTER_WORDS, SMALL_PART_BYTES, Words, column_bytes, mix, read_words, text_parts
 from cyclescope.sources.tables import read_table
 
 #: Labelled rows that the model is fitted on, at most. They are drawn by a hash of doc_id.
@@ -71,7 +71,7 @@ def _swaps() -> tuple[np.ndarray, np.ndarray]:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     terms, replacement = _swaps()
-    for part in text_parts(batches):
+    for part in text_parts(batches, size=SMALL_PART_BYTES):
         words = read_words(part["text"], LETTER_WORDS)
         features = _features(column_bytes(part["text"])[0], words)
         at = np.minimum(np.searchsorted(terms, words.name), len(terms) - 1)
@@ -124,7 +124,7 @@ def fit(examples: pa.Table) -> np.ndarray:
 def _scorer(weights) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = weights.value
-        for part in text_parts(batches):
+        for part in text_parts(batches, size=SMALL_PART_BYTES):
             words = read_words(part["text"], LETTER_WORDS)
             features = _features(column_bytes(part["text"])[0], words)
             text = np.repeat(np.arange(part.num_rows), np.diff(words.first))

@@ -22,6 +22,8 @@ _STEP = 0x9E3779B97F4A7C15
 _SPAN = 1 << 17
 #: Rows are handed on in groups of about this many bytes of text.
 PART_BYTES = 4 << 20
+#: The same where a word takes many times its bytes for a moment, and a part costs nothing by itself.
+SMALL_PART_BYTES = 1 << 20
 
 
 class Splitter(NamedTuple):

@@ -9,9 +9,10 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cyclescope.llm import contamination, packing, preferences, records, sharding, token_totals, toxicity
+from cyclescope.llm import contamination, packing, preferences, records, sharding, token_totals, tokens, toxicity
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), records.TOKENIZER)
 ODD = [(0, None), (1, ""), (2, " \n"), (3, "Ünïcode, don't <|endoftext|> stop\x0b 42!"), (4, "same text"),
@@ -236,3 +237,16 @@ def test_toxicity_ignores_mentions_of_groups(spark, docs):
     again = toxicity.score_toxicity(
         table, docs(rows[::-1]).repartition(16), spark.createDataFrame(labels[::-1], "doc_id bigint, toxic int").repartition(3))
     assert {r.doc_id: r.score for r in again.collect()} == {i: r.score for i, r in got.items()}
+
+
+def test_encoder_remembers_only_words_that_come_again(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 100)
+    encoder = tokens.Encoder(TOKENIZER)
+    for i in range(40):
+        texts = [f"often again{i % 2} " + " ".join(f"once{i}x{k}" for k in range(30)), None, "often"]
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == expected
+        assert len(encoder.names) <= 100 + 32 and len(encoder.ids) == encoder.size.sum()
+    encoder._drop_rare()
+    assert 1 <= len(encoder.names) <= 3
