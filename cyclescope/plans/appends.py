@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclescope.operators.ordering import ordered_positions
 from cyclescope.plans.loads import LOAD_BATCH_ROWS, roster_lines
 from cyclescope.plans.tables import index_close_rows, yield_rows
 from cyclescope.sources.store import default_target, stage
@@ -96,32 +97,34 @@ def append_students(tables: TableSet, roster: DataFrame, batch_rows: int = LOAD_
     """Add the roster's lines after the last one stored, ``batch_rows`` at a time.
 
     New students get the ids after the highest one stored, in order of their first
-    line. The highest id and the last line are part of each commit, so a batch
-    that is run again after a stop gives the same ids, and one that was stored is never read again.
+    line. The highest id and the last line are part of each batch's commit, so a
+    job that goes on after a stop gives the same ids, and stored lines are never read again.
+    Lines and students of all batches are numbered together, so the work grows with the lines and not with the batches.
     """
-    while True:
-        marks = {"line": None, "id": 0} | tables.marks
-        left = roster if marks["line"] is None else roster.where(F.col("line_no") > marks["line"])
-        batch = stage(left.orderBy("line_no").limit(batch_rows))
-        last = batch.agg(F.max("line_no")).first()[0]
-        if last is None:
-            return
-        valid, rejects = roster_lines(batch)
-        valid = valid.withColumn("student", F.regexp_replace("ssn", "[^0-9]", ""))
-        known = F.coalesce(F.length("student") == 9, F.lit(False))
-        unknown = valid.where(~known).select(*[F.col(c).cast("string") if c == "gpa" else F.col(c) for c in (
-            "line_no", "last_name", "first_name", "ssn", "gpa")], F.lit("ssn without nine digits").alias("reason"))
-        lines = valid.where(known).select("student", "line_no", "last_name", "first_name", "gpa")
-        new = lines.groupBy("student").agg(F.min("line_no").alias("first_line"))
-        stored = tables.read("students")
-        if stored is not None:
-            new = new.join(stored.select("student"), "student", "left_anti")
-        # One batch, so numbering it takes one small task.
-        number = F.row_number().over(Window.orderBy("first_line")) + F.lit(marks["id"])
-        new = stage(new.select(number.cast("bigint").alias("id"), "student"))
-        tables.commit(append={"students": new, "lines": lines, "quarantine": rejects.unionByName(unknown)},
-                      keys={"students": ["student"], "lines": ["line_no"]},
-                      marks={"line": last, "id": new.agg(F.max("id")).first()[0] or marks["id"]})
+    marks = {"line": None, "id": 0} | tables.marks
+    left = roster if marks["line"] is None else roster.where(F.col("line_no") > marks["line"])
+    placed = ordered_positions(left, ["line_no"], out="place").withColumn("batch", F.floor(F.col("place") / batch_rows).cast("int"))
+    last = {r.batch: r.line for r in placed.groupBy("batch").agg(F.max("line_no").alias("line")).collect()}
+    if not any(line is not None for line in last.values()):
+        return
+    valid, rejects = roster_lines(placed, ["batch"])
+    valid = valid.withColumn("student", F.regexp_replace("ssn", "[^0-9]", ""))
+    known = F.coalesce(F.length("student") == 9, F.lit(False))
+    unknown = valid.where(~known).select(*[F.col(c).cast("string") if c == "gpa" else F.col(c) for c in (
+        "line_no", "batch", "last_name", "first_name", "ssn", "gpa")], F.lit("ssn without nine digits").alias("reason"))
+    lines = valid.where(known).select("student", "line_no", "last_name", "first_name", "gpa", "batch")
+    new = lines.groupBy("student").agg(F.min("line_no").alias("first_line"), F.min("batch").alias("batch"))
+    stored = tables.read("students")
+    if stored is not None:
+        new = new.join(stored.select("student"), "student", "left_anti")
+    new = stage(ordered_positions(new, ["first_line"], out="id", start=marks["id"] + 1).select("id", "student", "batch"))
+    highest = {r.batch: r.id for r in new.groupBy("batch").agg(F.max("id").alias("id")).collect()}
+    notes = []
+    for batch in sorted(last):
+        marks = {"line": last[batch], "id": highest.get(batch, marks["id"])}
+        notes.append(marks)
+    tables.commit_in_turn({"students": new, "lines": lines, "quarantine": rejects.unionByName(unknown)}, "batch", notes,
+                          keys={"students": ["student"], "lines": ["line_no"]})
 
 
 def student_register(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ as it was, which is what makes a job that stopped halfway safe to start again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +56,11 @@ NAME_MAX, SSN_MAX, GPA_LIMIT = 50, 11, 9.99
 LOAD_BATCH_ROWS = 10000
 
 
-def roster_lines(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split roster lines into valid typed rows (without ids) and rejects with a reason."""
+def roster_lines(roster: DataFrame, also: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split roster lines into valid typed rows (without ids) and rejects with a reason.
+    Both keep the columns ``also`` as they are."""
     text = roster.select(
-        "line_no",
+        "line_no", *also,
         *[null_if_blank(c).alias(c) for c in ("last_name", "first_name", "ssn", "gpa")],
     )
     gpa_text = F.trim("gpa")
@@ -76,7 +78,7 @@ def roster_lines(roster: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = text.withColumn("reason", reason).withColumn("_gpa", gpa)
     rejects = checked.where(F.col("reason").isNotNull()).drop("_gpa")
     valid = checked.where(F.col("reason").isNull()).select(
-        "line_no", "last_name", "first_name", "ssn",
+        "line_no", *also, "last_name", "first_name", "ssn",
         F.col("_gpa").cast("decimal(3,2)").alias("gpa"),
     )
     return valid, rejects

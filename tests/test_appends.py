@@ -153,6 +153,45 @@ def test_students_keep_their_ids(spark, tmp_path):
     assert tables.read("quarantine").count() + tables.read("lines").count() == roster.count()
 
 
+def roster(spark, lines):
+    """Made-up students, each on two lines, and every tenth line without a readable ssn."""
+    return spark.createDataFrame([(i, f"n{i}", None, "9" if i % 10 == 0 else f"{900000000 + i // 2}", "3.5") for i in range(lines)],
+                                 "line_no bigint, last_name string, first_name string, ssn string, gpa string")
+
+
+def test_work_does_not_grow_with_roster_batches(spark, tmp_path):
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for rows in 100, 10:
+        tables, group = TableSet(spark, str(tmp_path / f"by{rows}")), f"{tmp_path}-{rows}"
+        spark.sparkContext.setJobGroup(group, "roster")
+        appends.append_students(tables, roster(spark, 200), batch_rows=rows)
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+        assert tables.version == 200 // rows and tables.marks["line"] == 199
+    spark.sparkContext.setJobGroup("tests", "")
+    assert jobs[1] < jobs[0] + 10
+
+
+def test_a_stop_between_roster_batches_keeps_whole_batches_and_ids(spark, tmp_path, monkeypatch):
+    tables, publish = TableSet(spark, str(tmp_path / "set")), TableSet._publish
+
+    def stop(self, record):
+        if record["version"] > 2:
+            raise KeyboardInterrupt
+        publish(self, record)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TableSet, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            appends.append_students(tables, roster(spark, 100), batch_rows=25)
+    assert tables.marks["line"] == 49 and tables.read("lines").count() + tables.read("quarantine").count() == 50
+    assert len(tables.unread_folders()) == 6
+    early = set(rows(tables.read("students")))
+    appends.append_students(tables, roster(spark, 100), batch_rows=25)
+    students = sorted(rows(tables.read("students")))
+    assert early < set(students) and [i for i, _ in students] == list(range(1, 51))
+    assert [s for _, s in students] == sorted(s for _, s in students)
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_newest_page_gives_the_figure(spark, tmp_path, dataset):
     data, tables = os.path.join(DATA_ROOT, dataset), TableSet(spark, str(tmp_path / "set"))
