@@ -27,23 +27,30 @@ SMALL_PART_BYTES = 1 << 20
 
 
 class Splitter(NamedTuple):
-    """Which bytes belong to words, and the value each byte adds to a name."""
+    """Which bytes belong to words, the value each byte adds to a name, and which
+    bytes begin a word of their own after an ASCII letter, if any do."""
 
     is_word: np.ndarray
     value: np.ndarray
+    is_mark: np.ndarray | None = None
 
 
-def splitter(separators: bytes, fold_case: bool = False) -> Splitter:
-    """Words are runs of bytes outside ``separators``; ``fold_case`` reads A-Z as a-z."""
+def splitter(separators: bytes, fold_case: bool = False, marks: bytes = b"") -> Splitter:
+    """Words are runs of bytes outside ``separators``; ``fold_case`` reads A-Z as a-z.
+
+    A word also ends where one of ``marks`` follows an ASCII letter: with a comma as a
+    mark, "so,2" is "so" and ",2".
+    """
     is_word = np.ones(256, bool)
     is_word[list(separators)] = False
     value = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=_U) * _U(2) + _U(1)
     if fold_case:
         value[65:91] = value[97:123]
     value[~is_word] = 0
-    return Splitter(is_word, value)
+    return Splitter(is_word, value, np.isin(np.arange(256), list(marks)) if marks else None)
 
 
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 _WHITE = bytes([0x20, *range(0x09, 0x0E)])
 #: Runs of anything but ASCII white space, unchanged.
 PLAIN_WORDS = splitter(_WHITE)
@@ -113,6 +120,8 @@ def read_words(texts: pa.Array, how: Splitter) -> Words:
         inside = how.is_word[part]
         border = np.zeros(len(part) + 1, bool)
         border[cuts[np.searchsorted(cuts, at):np.searchsorted(cuts, end)] - at] = True
+        if how.is_mark is not None:
+            border[1:-1] |= _LETTER[part[:-1]] & how.is_mark[part[1:]]
         opens = inside.copy()
         opens[1:] &= ~inside[:-1] | border[1:-1]
         start = np.flatnonzero(opens)

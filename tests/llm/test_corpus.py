@@ -250,3 +250,30 @@ def test_encoder_remembers_only_words_that_come_again(monkeypatch):
         assert len(encoder.names) <= 100 + 32 and len(encoder.ids) == encoder.size.sum()
     encoder._drop_rare()
     assert 1 <= len(encoder.names) <= 3
+
+
+def test_encoder_hands_over_many_new_words_as_one_text(monkeypatch):
+    encoder, handed = tokens.Encoder(TOKENIZER), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: handed.extend(texts) or encode(texts))
+    words = [f"new{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400)]
+    for texts in ([" ".join(words)], [", ".join(words) + ".", None, "; ".join(words) + "?!"]):
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == [x for t in texts for x in encode([t or ""])]
+    assert len(handed) == 2 and len(encoder.names) == 400 + 4
+
+
+@pytest.mark.parametrize("parts", ["punctuation", "spaces"])
+def test_encoder_matches_whole_texts(tmp_path, parts):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    letters = {x: i for i, x in enumerate([*"abc.,;:!?^'é1", "a,", "b."])}
+    made = Tokenizer(models.BPE(letters, [("a", ","), ("b", ".")]))
+    made.pre_tokenizer = pre_tokenizers.BertPreTokenizer() if parts == "punctuation" else pre_tokenizers.WhitespaceSplit()
+    made.save(str(tmp_path / "made.json"))
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("aabbc.,;:!?^'é1   \n") for _ in range(60)) for _ in range(50)] + ["^", "a^b, ^^", ""]
+    for path in (TOKENIZER, str(tmp_path / "made.json")):
+        encoder = tokens.Encoder(path)
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == encoder._encode(texts)
