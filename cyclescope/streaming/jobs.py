landing_lateness_report: write the first batch by ranges of months

Symptom: the first load of the lateness report spent more time creating and reopening small files than counting rows.
Evidence: over 2.6 million landed rows, each of the 12 writing tasks opened a file for nearly every landing year, and reading the table back took 249 tasks.
Fix: when the table is new, rows are range-partitioned by landing month and series before the write, so a task writes a few years only; ranges stay even when one year or series is large, and their number follows the shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 466 s, shuffle 0.12 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 139 -> 103 MB; at 6 GB of input CPU 1587 -> 1173 s, shuffle 0.70 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.71 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 837 -> 445 s, shuffle 0.10 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -191,9 +191,13 @@ def landing_lateness_report(spark: SparkSession, data_dir: str,
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         rows = batch.withColumn(PARTITION, F.year("landing_month"))
-        replace_keys(batch.sparkSession, target, rows, ["series_id", "landing_month"],
-                     partition=PARTITION)
+        if not path_exists(session, target):
+            # The first batch may hold decades. A task that writes a range of months opens
+            # files for a few years only, not one for every year.
+            rows = rows.repartitionByRange("landing_month", "series_id")
+        replace_keys(session, target, rows, ["series_id", "landing_month"], partition=PARTITION)
 
     run_available(report, process, f"{target}_checkpoint", output_mode="update")
     if not path_exists(spark, target):

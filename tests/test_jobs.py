@@ -1,5 +1,6 @@
 """Restart and rerun behaviour of the streaming and loading jobs."""
 
+import datetime
 import os
 import tempfile
 
@@ -70,6 +71,34 @@ def test_quarterly_stream_replaces_revised_values(spark):
         assert (g[2] is None and e[2] is None) or abs(g[2] - e[2]) < 1e-9
 
 
+def test_lateness_history_is_stored_in_few_files(spark):
+    work = tempfile.mkdtemp(prefix="stream-l-")
+    landed = "series_id string, date string, value string, realtime_start date, landed_at timestamp_ntz"
+
+    def land(rows):
+        spark.createDataFrame(rows, landed).coalesce(1).write.mode("append").parquet(f"{work}/observations.parquet")
+        return jobs.landing_lateness_report(spark, work, target=f"{work}/report")
+
+    day, at = datetime.date, datetime.datetime
+    history = [(s, "x", "1", day(y, 1, 1), at(y, m, 2)) for s in ("a", "b", "c", None) for y in range(1990, 2020) for m in (1, 2, 3)]
+    odd = [("a", "x", "1", day(1990, 1, 1), at(1990, 1, 2)), ("a", None, None, None, at(1990, 1, 3)), ("b", "x", "1", day(1990, 1, 1), None)]
+    first = land(history + odd)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = [f for _, _, names in os.walk(f"{work}/report") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 31 + tasks  # 30 years, and rows without a landing time
+    expected = {(s, day(y, m, 1)): (1, int(m > 1), (day(y, m, 2) - day(y, 1, 1)).days)
+                for s in ("a", "b", "c", None) for y in range(1990, 2020) for m in (1, 2, 3)}
+    expected |= {("a", day(1990, 1, 1)): (3, 0, 1), ("b", None): (1, 0, None)}
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in first.collect()} == expected
+    assert first.count() == len(expected)
+
+    # Later rows change the counts of their own series and month only.
+    later = land([("a", "x", "1", day(2019, 1, 1), at(2019, 3, 9)), ("d", "x", "1", day(2020, 1, 1), at(2020, 1, 1))])
+    expected |= {("a", day(2019, 3, 1)): (2, 2, 67), ("d", day(2020, 1, 1)): (1, 0, 0)}
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in later.collect()} == expected
+    assert later.count() == len(expected)
+
+
 def test_merge_batch_rerun_changes_nothing(spark):
     src = data_dir("sf0.001")
     target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "vintages")
