@@ -33,6 +33,15 @@ BLOCK_ROWS, BLOCK_SHINGLES = 1000, 500_000
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. ``np.unique`` hashes integers before it sorts them, which
+    takes several times as long for sets of a text's size."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingles of each text. A text of fewer words than a shingle
     has its whole word sequence as one; a text without words has none."""
@@ -40,7 +49,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     runs = windows(words.name, SHINGLE)
     out = []
     for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        out.append(np.unique(runs[a:b - SHINGLE + 1] if b - a >= SHINGLE
+        out.append(_distinct(runs[a:b - SHINGLE + 1] if b - a >= SHINGLE
                              else windows(words.name[a:b], b - a, seed=b - a)) if b > a else runs[:0])
     return out
 

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
+
 from cyclescope.llm import near, repeats
 from cyclescope.llm.components import components
 from cyclescope.llm.exact import directory, exact_duplicates
@@ -89,6 +91,18 @@ def near_truth(rows):
     return {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_shingle_sets_hold_each_shingle_once_in_order():
+    texts = [None, "", " \n ", "one", "one two", "ONE\ttwo", "a " * 400, "a b " * 50, prose(500, 1, vocabulary=3), prose(2000, 2)]
+    sets = near.shingle_sets(pa.array(texts, pa.string()))
+    for text, found in zip(texts, sets, strict=True):
+        words = (text or "").lower().split()
+        runs = {tuple(words[i:i + near.SHINGLE]) for i in range(max(1, len(words) - near.SHINGLE + 1))} if words else set()
+        assert len(found) == len(runs)
+        assert (found[1:] > found[:-1]).all()
+    assert sets[4].tolist() == sets[5].tolist()
+    assert near.shingle_sets(pa.array([], pa.string())) == []
+
+
 def test_near_duplicates(docs, monkeypatch):
     rows = corpus()
     expected = near_truth(rows)
