observations_stream_quarterly_mean: type each batch once, and join groups only when the table grows

Symptom: each batch was parsed again for every step that used it, and the first batch was joined with its own list of quarters.
Evidence: the batch was kept as text, so the upsert, the list of years and the list of quarters each parsed dates in 2.6 million rows; the join then shuffled and sorted all current values and dropped none.
Fix: rows are typed in the stream, before a batch is kept; the join with touched quarters runs only when stored values exist, and the new means are then kept while they replace stored ones, which reads them several times.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 795 s, shuffle 1.68 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 2.22 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5136 -> 3207 s, shuffle 10.68 -> 9.62 GB, spill 2.93 -> 0.00 GB, read 18.92 -> 13.71 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 688 -> 537 MB; with hot keys, at 1 GB of input CPU 1046 -> 724 s, shuffle 1.41 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 2.27 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -144,24 +144,34 @@ def observations_stream_quarterly_mean(spark: SparkSession, data_dir: str,
     target = target or default_target(spark, "observations_quarterly_stream", data_dir)
     current = f"{target}_current"
     ids = read_table(spark, data_dir, "series_catalog").select("series_id")
+    # Typed before the batches are cut, so that a batch is kept typed for all its steps.
+    typed, _ = vintage_rows(stream_table(spark, data_dir, "observations").join(ids, "series_id", "left_semi"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows, _ = vintage_rows(batch.join(ids, "series_id", "left_semi"))
+    def process(rows: DataFrame, batch_id: int) -> None:
+        session = rows.sparkSession
+        grows = path_exists(session, current)
         upsert_latest(session, current, rows, VINTAGE_KEY, VINTAGE_ORDER, partition=PARTITION)
-        groups = rows.select("series_id", quarter_label("date").alias("quarter")).distinct()
-        fresh = (
+        values = (
             session.read.schema(STORED_VINTAGE_SCHEMA).parquet(current)
             .where(F.col(PARTITION).isin(touched(rows, PARTITION)))
             .withColumn("quarter", quarter_label("date"))
-            .join(groups, ["series_id", "quarter"], "left_semi")
-            .groupBy("series_id", "quarter")
+        )
+        if grows:  # a new table has no other groups than the batch's
+            groups = rows.select("series_id", quarter_label("date").alias("quarter")).distinct()
+            values = values.join(groups, ["series_id", "quarter"], "left_semi")
+        fresh = (
+            values.groupBy("series_id", "quarter")
             .agg(F.avg("value").alias("mean"), F.count("value").alias("n_values"))
             .withColumn(PARTITION, F.substring("quarter", 1, 4).cast("int"))
         )
-        replace_keys(session, target, fresh, ["series_id", "quarter"], partition=PARTITION)
+        if grows:  # replacing stored keys reads the new rows several times
+            fresh.persist()
+        try:
+            replace_keys(session, target, fresh, ["series_id", "quarter"], partition=PARTITION)
+        finally:
+            fresh.unpersist()
 
-    run_available(stream_table(spark, data_dir, "observations"), process, f"{target}_checkpoint")
+    run_available(typed, process, f"{target}_checkpoint")
     if not path_exists(spark, target):
         return spark.createDataFrame([], "series_id string, quarter string, mean double, "
                                          "n_values bigint")

@@ -71,6 +71,38 @@ def test_quarterly_stream_replaces_revised_values(spark):
         assert (g[2] is None and e[2] is None) or abs(g[2] - e[2]) < 1e-9
 
 
+def test_quarterly_stream_computes_each_batch_once(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="stream-r-")
+    landed = "series_id string, date string, value string, realtime_start date, landed_at timestamp_ntz"
+    spark.createDataFrame([("a",), ("b",), (None,)], "series_id string").write.parquet(f"{work}/series_catalog.parquet")
+    kept = []
+
+    def noted(step):
+        def run(session, path, rows, *args, **options):
+            kept.append((step.__name__, rows.storageLevel.useMemory))
+            return step(session, path, rows, *args, **options)
+        return run
+
+    for step in (jobs.upsert_latest, jobs.replace_keys):
+        monkeypatch.setattr(jobs, step.__name__, noted(step))
+
+    def land(*rows):
+        rows = [(*r[:3], datetime.date(2020, 1, r[3]), datetime.datetime(2020, 1, r[3])) for r in rows]
+        spark.createDataFrame(rows, landed).coalesce(1).write.mode("append").parquet(f"{work}/observations.parquet")
+        got = jobs.observations_stream_quarterly_mean(spark, work, target=f"{work}/means")
+        return sorted(tuple(r) for r in got.collect())
+
+    # Repeated rows, a value that is no number, an unreadable date, an unknown and a missing series.
+    assert land(("a", "2019-01-01", "1", 1), ("a", "2019-02-01", "3", 1), ("a", "2019-02-01", "3", 1), ("a", "2019-05-01", ".", 1),
+                ("b", "2018-12-31", "7", 1), ("b", "soon", "8", 1), ("c", "2019-01-01", "9", 1), (None, "2019-01-01", "9", 1),
+                ("a", None, "9", 1)) == [("a", "2019-Q1", 2.0, 2), ("a", "2019-Q2", None, 0), ("b", "2018-Q4", 7.0, 1)]
+    # A revision replaces the value, an older vintage doesn't, and other quarters stay.
+    assert land(("a", "2019-02-01", "5", 2), ("b", "2019-03-01", None, 2), ("a", "2019-01-01", "100", 1), ("a", "2019-01-01", "1", 3)
+                ) == [("a", "2019-Q1", 3.0, 2), ("a", "2019-Q2", None, 0), ("b", "2018-Q4", 7.0, 1), ("b", "2019-Q1", None, 0)]
+    # What a step reads more than once is held; the first replacement has nothing stored and reads its rows once.
+    assert kept == [("upsert_latest", True), ("replace_keys", False), ("upsert_latest", True), ("replace_keys", True)]
+
+
 def test_lateness_history_is_stored_in_few_files(spark):
     work = tempfile.mkdtemp(prefix="stream-l-")
     landed = "series_id string, date string, value string, realtime_start date, landed_at timestamp_ntz"
